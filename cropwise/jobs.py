@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropwise.operators import cleaning, grouped, statistics
+from cropwise.operators import cleaning, grouped, profiling, statistics
 from cropwise.schema import DEFAULT_CATEGORY, DEFAULT_COUNTRY, DEFAULT_YEAR
 from cropwise.sources.tables import read_crop_records, read_exclusion_labels
 
@@ -136,3 +136,50 @@ def profile_gap_by_category_year(spark, tables_dir):
 
 def production_share_of_top10(spark, tables_dir):
     return grouped.production_share_of_top10(_typed(spark, tables_dir))
+
+
+# Profiles of the crop table ----------------------------------------------------
+
+
+def exclusion_audit(spark, tables_dir):
+    return profiling.exclusion_audit(read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir))
+
+
+def duplicate_keys(spark, tables_dir):
+    return profiling.duplicate_keys(_typed(spark, tables_dir))
+
+
+def repeated_rows(spark, tables_dir):
+    return profiling.repeated_rows(read_crop_records(spark, tables_dir))
+
+
+def column_null_profile(spark, tables_dir):
+    return profiling.column_null_profile(read_crop_records(spark, tables_dir))
+
+
+def category_catalog(spark, tables_dir):
+    return profiling.category_catalog(_typed(spark, tables_dir))
+
+
+def area_catalog(spark, tables_dir):
+    return profiling.area_catalog(_typed(spark, tables_dir))
+
+
+def reporting_countries_by_category_year(spark, tables_dir):
+    return profiling.reporting_countries_by_category_year(_typed(spark, tables_dir))
+
+
+def unlisted_subtotal_detection(spark, tables_dir):
+    return profiling.unlisted_subtotal_detection(read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir))
+
+
+def element_unit_combinations(spark, tables_dir):
+    return profiling.element_unit_combinations(read_crop_records(spark, tables_dir))
+
+
+def category_spelling_variants(spark, tables_dir):
+    return profiling.category_spelling_variants(read_crop_records(spark, tables_dir))
+
+
+def area_spelling_variants(spark, tables_dir):
+    return profiling.area_spelling_variants(_typed(spark, tables_dir))
