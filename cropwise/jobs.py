@@ -183,3 +183,22 @@ def category_spelling_variants(spark, tables_dir):
 
 def area_spelling_variants(spark, tables_dir):
     return profiling.area_spelling_variants(_typed(spark, tables_dir))
+
+
+# Reports -----------------------------------------------------------------------
+
+
+def production_report(spark, tables_dir, category=DEFAULT_CATEGORY, year=DEFAULT_YEAR, country=DEFAULT_COUNTRY):
+    from cropwise.plans import report
+
+    return report.production_report(
+        read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir), category, year, country
+    )
+
+
+def all_elements_report(spark, tables_dir, category=DEFAULT_CATEGORY, year=str(DEFAULT_YEAR), country=DEFAULT_COUNTRY):
+    from cropwise.plans import report
+
+    return report.all_elements_report(
+        read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir), category, year, country
+    )
