@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropwise.operators import cleaning, grouped, profiling, statistics
 from cropwise.schema import DEFAULT_CATEGORY, DEFAULT_COUNTRY, DEFAULT_YEAR
-from cropwise.sources.tables import read_crop_records, read_exclusion_labels
+from cropwise.sources.tables import read_crop_records, read_exclusion_labels, read_report_requests
 
 
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,3 +202,20 @@ def all_elements_report(spark, tables_dir, category=DEFAULT_CATEGORY, year=str(D
     return report.all_elements_report(
         read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir), category, year, country
     )
+
+
+# Report requests ---------------------------------------------------------------
+
+
+def batch_reports(spark, tables_dir):
+    from cropwise.plans import batch
+
+    return batch.batch_report_lines(
+        read_report_requests(spark, tables_dir), read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir)
+    )
+
+
+def report_request_rejections(spark, tables_dir):
+    from cropwise.plans import batch
+
+    return batch.report_request_rejections(read_report_requests(spark, tables_dir))
