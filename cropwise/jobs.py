@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropwise.operators import cleaning, grouped, profiling, statistics
+from cropwise.operators import cleaning, estimates, grouped, profiling, statistics
 from cropwise.schema import DEFAULT_CATEGORY, DEFAULT_COUNTRY, DEFAULT_YEAR
 from cropwise.sources.tables import read_crop_records, read_exclusion_labels, read_report_requests
 
@@ -219,3 +219,18 @@ def report_request_rejections(spark, tables_dir):
     from cropwise.plans import batch
 
     return batch.report_request_rejections(read_report_requests(spark, tables_dir))
+
+
+# Estimates and fits ------------------------------------------------------------
+
+
+def approx_reporting_countries(spark, tables_dir):
+    return estimates.approx_reporting_countries(_typed(spark, tables_dir))
+
+
+def approx_median_production(spark, tables_dir):
+    return estimates.approx_median_production(_typed(spark, tables_dir))
+
+
+def production_trend_fit(spark, tables_dir):
+    return estimates.production_trend_fit(_typed(spark, tables_dir))

@@ -31,7 +31,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _staging(path: str) -> str:
-    return f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
+    """A fresh sibling of ``path``; the leading underscore hides it from Spark's file listing."""
+    head, _, name = path.rstrip("/").rpartition("/")
+    return f"{head}/_staging-{name}-{uuid.uuid4().hex}"
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
