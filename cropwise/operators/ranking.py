@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cropwise.session import checkpoint_dir
+from cropwise.session import checkpoint_dir, ship_code
 
 PART = "_cw_part"
 INDEX = "_cw_index"
@@ -131,6 +131,7 @@ def positions_within_groups(
         position = (F.col(INDEX) - F.col(START) + 1 + F.col(CARRY)).cast(position_type)
         return joined.select(*df.columns, position.alias(position_col))
 
+    ship_code(df.sparkSession)
     firsts = starts.groupBy(PART).agg(F.min_by(CARRY, START).alias(CARRY)).collect()
     carries = {int(r[PART]): int(r[CARRY]) for r in firsts}
     out_cols = list(df.columns)

@@ -50,3 +50,33 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Stages that run Python functions (mapInPandas, applyInPandas) import them
+    from ``cropwise`` on the executors. When the package is not installed
+    there, a zip of it is added with ``addPyFile``; Spark copies it from the
+    driver to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="cropwise-code-"), "cropwise.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
