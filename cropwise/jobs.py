@@ -185,6 +185,10 @@ def area_spelling_variants(spark, tables_dir):
     return profiling.area_spelling_variants(_typed(spark, tables_dir))
 
 
+def yield_consistency_check(spark, tables_dir):
+    return profiling.yield_consistency_check(_typed(spark, tables_dir))
+
+
 # Reports -----------------------------------------------------------------------
 
 

@@ -229,3 +229,55 @@ c AS (SELECT country_or_area, lower(regexp_replace(country_or_area, '^{_WHITESPA
              count(*) AS rows
       FROM typed GROUP BY country_or_area)
 SELECT country_or_area, form, rows FROM c WHERE form IN (SELECT form FROM c GROUP BY form HAVING count(*) >= 2)"""
+
+
+# Hectograms per tonne: yield in Hg/Ha is production in tonnes * 10,000 / area in Ha.
+HG_PER_TONNE = 10_000
+# A stated yield within this share (or within 1 Hg/Ha) of the computed one is consistent.
+YIELD_TOLERANCE = 0.01
+
+
+def yield_consistency_check(cleaned: DataFrame, tolerance: float = YIELD_TOLERANCE) -> DataFrame:
+    """Area, crop and year where the stated yield disagrees with production / area harvested.
+
+    One conditional aggregation per (area, crop, year) collects the three
+    elements. Keys where an element is restated with several values are left
+    to ``duplicate_keys``; keys lacking an element or with no harvested area
+    are skipped. The gap is stated minus computed yield in Hg/Ha.
+    """
+    elements = {"production": PRODUCTION_ELEMENT, "area_harvested": "Area Harvested", "stated_yield": "Yield"}
+    aggs = []
+    for name, element in elements.items():
+        v = F.when(F.col("element") == F.lit(element), F.col("value"))
+        aggs += [F.min(v).alias(name), F.max(v).alias(f"_{name}_max")]
+    per_key = cleaned.where(F.col("category").isNotNull()).groupBy("country_or_area", "category", "year").agg(*aggs)
+    single = F.lit(True)
+    for name in elements:
+        single = single & F.col(name).isNotNull() & (F.col(name) == F.col(f"_{name}_max"))
+    computed = F.try_divide(F.col("production").cast("double") * F.lit(float(HG_PER_TONNE)), F.col("area_harvested").cast("double"))
+    checked = per_key.where(single & (F.col("area_harvested") > 0)).withColumn("computed_yield", computed)
+    gap = F.col("stated_yield").cast("double") - F.col("computed_yield")
+    limit = F.greatest(F.lit(1.0), F.abs(F.col("stated_yield").cast("double")) * F.lit(tolerance))
+    return checked.withColumn("gap", gap).where(F.abs(F.col("gap")) > limit).select(
+        "country_or_area", "category", "year", "production", "area_harvested", "stated_yield", "computed_yield", "gap"
+    )
+
+
+YIELD_CONSISTENCY_CHECK_SQL = f"""{_TYPED},
+k AS (
+  SELECT country_or_area, category, year,
+         min(value) FILTER (WHERE element = 'Production Quantity') AS production,
+         max(value) FILTER (WHERE element = 'Production Quantity') AS production_max,
+         min(value) FILTER (WHERE element = 'Area Harvested') AS area_harvested,
+         max(value) FILTER (WHERE element = 'Area Harvested') AS area_max,
+         min(value) FILTER (WHERE element = 'Yield') AS stated_yield,
+         max(value) FILTER (WHERE element = 'Yield') AS yield_max
+  FROM typed WHERE category IS NOT NULL GROUP BY country_or_area, category, year),
+c AS (
+  SELECT *, CAST(production AS DOUBLE) * {float(HG_PER_TONNE)} / CAST(area_harvested AS DOUBLE) AS computed_yield
+  FROM k
+  WHERE production = production_max AND area_harvested = area_max AND stated_yield = yield_max AND area_harvested > 0)
+SELECT country_or_area, category, year, production, area_harvested, stated_yield, computed_yield,
+       CAST(stated_yield AS DOUBLE) - computed_yield AS gap
+FROM c
+WHERE abs(CAST(stated_yield AS DOUBLE) - computed_yield) > greatest(1.0, abs(CAST(stated_yield AS DOUBLE)) * {YIELD_TOLERANCE})"""
