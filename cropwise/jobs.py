@@ -138,6 +138,10 @@ def production_share_of_top10(spark, tables_dir):
     return grouped.production_share_of_top10(_typed(spark, tables_dir))
 
 
+def production_growth_by_decade(spark, tables_dir):
+    return grouped.production_growth_by_decade(_typed(spark, tables_dir))
+
+
 # Profiles of the crop table ----------------------------------------------------
 
 

@@ -268,3 +268,31 @@ SELECT coalesce(t.category, u.Category) AS category, coalesce(t.year, u.Year) AS
        t.Total_Production AS typed_total, u.Total_Production AS all_elements_total,
        CAST(u.Total_Production - t.Total_Production AS BIGINT) AS gap
 FROM t FULL OUTER JOIN u ON t.category = u.Category AND t.year = u.Year"""
+
+
+def production_growth_by_decade(cleaned: DataFrame) -> DataFrame:
+    """Total production per crop and decade, with the change from the crop's previous decade.
+
+    Rows with a missing year (0) are left out. The decade totals are
+    aggregated first; the comparison window then runs over one row per crop
+    and decade, a table that does not grow with the number of areas.
+    """
+    decade = (F.floor(F.col("year") / 10) * 10).cast("int")
+    totals = (
+        _production(cleaned)
+        .where(F.col("year") > 0)
+        .groupBy("category", decade.alias("decade"))
+        .agg(F.sum("value").cast("bigint").alias("total_production"))
+    )
+    previous = F.lag("total_production").over(Window.partitionBy("category").orderBy("decade"))
+    with_previous = totals.withColumn("previous_total", previous)
+    return with_previous.withColumn("change", (F.col("total_production") - F.col("previous_total")).cast("bigint"))
+
+
+PRODUCTION_GROWTH_BY_DECADE_SQL = f"""{_TYPED},
+d AS (SELECT category, CAST(floor(year / 10) * 10 AS INTEGER) AS decade, CAST(sum(value) AS BIGINT) AS total_production
+      FROM prod WHERE year > 0 GROUP BY 1, 2)
+SELECT category, decade, total_production,
+       lag(total_production) OVER (PARTITION BY category ORDER BY decade) AS previous_total,
+       CAST(total_production - lag(total_production) OVER (PARTITION BY category ORDER BY decade) AS BIGINT) AS change
+FROM d"""
