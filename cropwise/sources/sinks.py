@@ -18,7 +18,8 @@ class ReportExistsError(FileExistsError):
     """The destination already holds a result; it is never overwritten."""
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -26,7 +27,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
@@ -38,7 +39,7 @@ def _staging(path: str) -> str:
 
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this process created."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
@@ -64,8 +65,8 @@ def write_table_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
         return False
     staging = _staging(path)
     df.write.format(fmt).mode("errorifexists").save(staging)
-    fs, dst = _fs(spark, path)
-    _, src = _fs(spark, staging)
+    fs, dst = hadoop_fs(spark, path)
+    _, src = hadoop_fs(spark, staging)
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
@@ -91,8 +92,8 @@ def write_text_file(lines: DataFrame, path: str, line_col: str = "line", order:
     if order:
         one = one.sortWithinPartitions(*order)
     one.select(F.col(line_col).alias("value")).write.mode("errorifexists").text(staging)
-    fs, dst = _fs(spark, path)
-    _, src = _fs(spark, staging)
+    fs, dst = hadoop_fs(spark, path)
+    _, src = hadoop_fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(src) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         _remove_own(spark, staging)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cropwise.sources.sinks import _fs, path_exists, write_table_once
+from cropwise.sources.sinks import hadoop_fs, path_exists, write_table_once
 
 PREFIX = "epoch="
 
@@ -18,7 +18,7 @@ def completed_epochs(spark: SparkSession, base: str) -> list[int]:
     """Batch ids with a complete folder under ``base``, ascending."""
     if not path_exists(spark, base):
         return []
-    fs, p = _fs(spark, base)
+    fs, p = hadoop_fs(spark, base)
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()

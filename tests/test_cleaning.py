@@ -2,7 +2,7 @@
 
 
 from cropwise.functions.text import trim_control, trim_spaces, trim_whitespace
-from cropwise.operators.cleaning import clean_typed, clean_untyped, exclude_labels, exclude_regions
+from cropwise.operators.cleaning import clean_typed, clean_untyped, exclude_regions
 from tests.fixtures import records
 
 # Made-up areas with the kinds of padding found in exports.
