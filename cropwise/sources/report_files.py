@@ -21,7 +21,8 @@ from cropwise.session import ship_code
 STATUS_SCHEMA = "request_id bigint, report_path string, status string"
 
 
-def _filesystem(path: str):
+def filesystem(path: str):
+    """The pyarrow file system that holds ``path``, and the path inside it."""
     from pyarrow import fs as pafs
 
     uri = "s3://" + path[len("s3a://"):] if path.startswith("s3a://") else path
@@ -35,7 +36,7 @@ def _filesystem(path: str):
 def _write_one(path: str, lines: list[str]) -> str:
     from pyarrow import fs as pafs
 
-    fs, inner = _filesystem(path)
+    fs, inner = filesystem(path)
     if fs.get_file_info(inner).type != pafs.FileType.NotFound:
         return "exists"
     parent = inner.rsplit("/", 1)[0]
