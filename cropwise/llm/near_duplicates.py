@@ -31,6 +31,7 @@ TREES = 16
 SMALL_NODE = 24
 MAX_DEPTH = 12
 BLOCK = 256
+MEMBER = ["path", "node_id", "size", "signature"]
 # Signature values that must agree before a pair is confirmed on full sets: 4 standard deviations
 # below what a pair at the threshold is expected to share.
 AGREE = 34
@@ -185,7 +186,8 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
     step = SIGNATURE // TREES
     first = classes.select("node_id", F.posexplode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> signature[t * {step}])")).alias("tree", "value"))
     members = _shared(first.select("node_id", F.xxhash64("tree", "value").alias("path")))
-    members = scratch.save(members.join(classes.select("node_id", "signature"), "node_id"), "depth1")
+    members = members.join(classes.select("node_id", "signature"), "node_id").select(*MEMBER)
+    members = scratch.save(members, "depth1")
     pairs, stars = [], []
     for depth in range(2, MAX_DEPTH + 2):
         pairs.append(_within_small_nodes(members.where(F.col("size") <= SMALL_NODE)))
@@ -199,7 +201,7 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
         dense = judged.groupBy("path").agg(F.avg(F.col("near").cast("int")).alias("share")).where(F.col("share") >= (0.95 if depth <= MAX_DEPTH else 0)).select("path")
         stars.append(judged.join(dense, "path", "left_semi"))
         sparse = judged.join(dense, "path", "left_anti")
-        members = scratch.save(_branch(sparse), f"depth{depth}")
+        members = scratch.save(_branch(sparse).select(*MEMBER), f"depth{depth}")
     found = pairs[0]
     for more in pairs[1:]:
         found = found.union(more)
