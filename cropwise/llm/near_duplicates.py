@@ -4,15 +4,20 @@ Documents with equal shingle sets are one *class*. Each class gets a MinHash
 signature. A number of independent trees then branch the classes by signature
 values: the path of a node decides which of the values its members branch on,
 so similar classes meet in some node of almost every tree. Small nodes are
-compared exhaustively. Nodes that stay large branch on until they are small or
-dense, that is, nearly all members resemble the member with the smallest id;
-those members are linked to it, and the few others are compared with the whole
-node in blocks. Every link is confirmed on the full shingle sets.
+compared exhaustively. In a large node, all members are compared with one of
+them, the head. Those that resemble it are linked to it and leave the node; the
+others branch on. Members near the head's group, but not linked to the head,
+are compared with that group in blocks. Every link is confirmed on the full
+shingle sets.
+
+Joins that move texts or signatures are always sort-merge joins, so that the
+plan is the same at every size and Spark can split hot keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +35,9 @@ SIGNATURE = 64
 TREES = 16
 SMALL_NODE = 24
 MAX_DEPTH = 12
+#: Below this agreement with a document, another one cannot be linked to anything that is linked to it: Jaccard
+#: distances add up, so links on both sides leave an overlap of half the union at least. 4 standard deviations less than that.
+FAR = 16
 BLOCK = 256
 MEMBER = ["path", "node_id", "size", "signature"]
 # Signature values that must agree before a pair is confirmed on full sets: 4 standard deviations
@@ -194,32 +202,27 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
         large = members.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
-        heads = large.groupBy("path").agg(F.min("node_id").alias("head"))
-        heads = heads.join(classes.select(F.col("node_id").alias("head"), F.col("signature").alias("head_signature")), "head")
+        # One of four orders of all classes decides which member is the head, so that a group has few heads.
+        order = F.struct(F.expr("xxhash64(node_id, pmod(path, 4))"), "node_id", "signature")
+        heads = large.groupBy("path").agg(F.min(order).alias("head")).select("path", F.col("head.node_id").alias("head"), F.col("head.signature").alias("head_signature"))
         agree = F.expr("aggregate(zip_with(signature, head_signature, (x, y) -> if(x = y, 1, 0)), 0, (n, x) -> n + x)")
-        judged = scratch.save(large.join(heads, "path").select(*large.columns, "head", (agree >= AGREE).alias("near")), f"judged{depth}")
-        dense = judged.groupBy("path").agg(F.avg(F.col("near").cast("int")).alias("share")).where(F.col("share") >= (0.95 if depth <= MAX_DEPTH else 0)).select("path")
-        stars.append(judged.join(dense, "path", "left_semi"))
-        sparse = judged.join(dense, "path", "left_anti")
-        members = scratch.save(_branch(sparse).select(*MEMBER), f"depth{depth}")
-    found = pairs[0]
-    for more in pairs[1:]:
-        found = found.union(more)
-    if not stars:
+        judged = scratch.save(large.join(heads.hint("merge"), "path").select(*MEMBER, "head", agree.alias("agree")), f"judged{depth}")
+        stars.append(judged.where(F.col("agree") >= FAR))
+        if depth <= MAX_DEPTH:
+            members = scratch.save(_branch(judged.where(F.col("agree") < AGREE)), f"depth{depth}")
+    found, star = reduce(DataFrame.union, pairs), reduce(DataFrame.union, stars) if stars else None
+    if star is None:
         return _confirm(docs, found, scratch, "links")
-    star = stars[0]
-    for more in stars[1:]:
-        star = star.union(more)
-    spokes = star.where("near and node_id <> head").select(F.col("head").alias("a"), F.col("node_id").alias("b"))
-    links = _confirm(docs, found.union(spokes), scratch, "links")
-    rest = _apart(star, links)
-    return links.union(_confirm(docs, rest, scratch, "rest"))
+    spokes = star.where((F.col("agree") >= AGREE) & (F.col("node_id") != F.col("head")))
+    links = _confirm(docs, found.union(spokes.select(F.least("head", "node_id").alias("a"), F.greatest("head", "node_id").alias("b"))), scratch, "links")
+    rest = scratch.save(_apart(star, links), "apart")
+    return links if rest.isEmpty() else links.union(_confirm(docs, rest, scratch, "rest"))
 
 
 def _shared(rows: DataFrame) -> DataFrame:
     """Rows of nodes with two members or more, with the node's size."""
     sizes = rows.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-    return rows.join(sizes, "path")
+    return rows.join(sizes.hint("merge"), "path")
 
 
 def _branch(rows: DataFrame) -> DataFrame:
@@ -229,7 +232,7 @@ def _branch(rows: DataFrame) -> DataFrame:
         f" array(pmod(xxhash64(path, 2), {SIGNATURE})))"
     )
     dealt = rows.select("node_id", "signature", "path", F.explode(F.array_distinct(chosen)).alias("at"))
-    return _shared(dealt.select("node_id", "signature", F.expr("xxhash64(path, at, signature[cast(at as int)])").alias("path")))
+    return _shared(dealt.select("node_id", "signature", F.expr("xxhash64(path, at, signature[cast(at as int)])").alias("path"))).select(*MEMBER)
 
 
 def _within_small_nodes(members: DataFrame) -> DataFrame:
@@ -239,23 +242,30 @@ def _within_small_nodes(members: DataFrame) -> DataFrame:
 
 
 def _apart(star: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of dense nodes that have no confirmed link to the node's head, compared with the whole node in blocks."""
-    spokes = links.select(F.col("a").alias("head"), F.col("b").alias("node_id"))
-    apart = star.where("node_id <> head").join(spokes, ["head", "node_id"], "left_anti")
-    part = F.expr(f"pmod(xxhash64(node_id), cast(ceil(size / {BLOCK}) as int))")
+    """Pairs around the heads of large nodes that only a comparison in blocks can find.
+
+    Members with a confirmed link to the head are one group. Members that are
+    not linked to it, but not too far from it to be linked to its group, are
+    compared with the whole group.
+    """
+    linked = links.select(F.col("a").alias("head"), F.col("b").alias("node_id")).union(links.select("b", "a")).withColumn("linked", F.lit(True))
+    star = star.where("node_id <> head").join(linked.hint("merge"), ["head", "node_id"], "left")
+    groups = star.groupBy("path").agg(F.count("linked").alias("n"), F.count("*").alias("all")).where("n > 0 and n < all")
+    star = star.join(groups, "path")
+    part = F.expr(f"pmod(xxhash64(node_id), cast(ceil(all / {BLOCK}) as int))")
     member = F.struct("node_id", "signature")
     blocks = star.groupBy("path", part.alias("block")).agg(F.collect_list(member).alias("right"))
-    chunks = apart.groupBy("path", part.alias("chunk")).agg(F.collect_list(member).alias("left"))
-    return chunks.join(blocks, "path").select("left", "right").mapInArrow(_similar_pairs, "a long, b long")
+    chunks = star.where("linked is null").groupBy("path", part.alias("chunk")).agg(F.collect_list(member).alias("left"))
+    return chunks.join(blocks, "path").select("left", "right").mapInArrow(_similar_pairs, "a long, b long").distinct()
 
 
 def _confirm(docs: DataFrame, pairs: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """Those of ``pairs`` (a < b) whose full shingle sets overlap enough."""
     pairs = scratch.save(pairs.distinct(), f"{name}-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = scratch.save(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, members binary"), f"{name}-sets")
+    sets = scratch.save(docs.join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, members binary"), f"{name}-sets")
     side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("members").alias(f"members_{x}"))
-    links = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirmed, "a long, b long")
+    links = pairs.join(side("a").hint("merge"), "a").join(side("b").hint("merge"), "b").mapInArrow(_confirmed, "a long, b long")
     links = scratch.save(links, name)
     scratch.drop(f"{name}-sets")
     return links

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from cropwise.llm.native import with_values, words_of
 
-BUCKETS = 10_000
+#: A power of two.
+BUCKETS = 1 << 14
 THRESHOLD = -0.1
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-_WINDOW = "xxhash64(words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4])"
 # The windows in order of their text; those equal to a neighbour are the repeated ones.
 _REPEATS = """
     transform(array(array_sort(transform(sequence(0, size(words) - 5),
@@ -41,7 +41,7 @@ def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^ \t\n\x0B\f\r]"))
     df = with_values(docs, words=words_of(F.col(text)), lines=lines)
-    windows = F.expr(f"if(size(words) < 5, array(), transform(sequence(0, size(words) - 5), i -> {_WINDOW}))")
+    windows = F.expr(f"if(size(words) < 5, array(), transform(sequence(1, size(words) - 4), i -> xxhash64(slice(words, i, 5))))")
     df = with_values(df, windows=windows)
     repeated = F.expr(f"if(size(array_distinct(windows)) = size(windows), 0L, {_COVERED.format(_REPEATS)})")
     return df.select(
@@ -58,26 +58,30 @@ def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 def _grams(buckets: int) -> Column:
     """Bucket numbers of all words and word pairs."""
     return F.expr(
-        f"concat(transform(words, w -> cast(pmod(xxhash64(w), {buckets}) as int)),"
-        f" if(size(words) < 2, array(), transform(sequence(0, size(words) - 2), i -> cast(pmod(xxhash64(words[i], words[i + 1]), {buckets}) as int))))"
+        f"concat(transform(words, w -> xxhash64(w) & {buckets - 1}),"
+        f" if(size(words) < 2, array(), transform(sequence(1, size(words) - 1), i -> xxhash64(slice(words, i, 2)) & {buckets - 1})))"
     )
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """One row with the array ``weights``: log(target share / corpus share) of each bucket.
 
-    ``trusted`` holds the doc_id of documents known to be good. One n-gram is
-    added to every count, so that unseen buckets have a finite weight.
+    ``trusted`` holds the doc_id of documents known to be good. As many n-grams
+    as there are buckets are added to the target, spread like the corpus, so
+    that little evidence gives weights near 0.
     """
     trusted = trusted.where("doc_id is not null").select("doc_id").distinct().withColumn("good", F.lit(1))
-    marked = docs.select("doc_id", "text").join(trusted, "doc_id", "left")
+    # A sort-merge join at every size: it spills, and splits hot keys.
+    marked = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left")
     grams = with_values(marked.select("good", words_of(F.col("text")).alias("words")), grams=_grams(buckets))
     counts = grams.select("good", F.explode("grams").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n"), F.count("good").alias("t"))
-    counts = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").na.fill(0)
+    counts = docs.sparkSession.range(buckets).select(F.col("id").alias("bucket")).join(counts, "bucket", "left").na.fill(0)
     total = counts.agg(
         F.array_sort(F.collect_list(F.struct("bucket", "n", "t"))).alias("all"), F.sum("n").alias("sum_n"), F.sum("t").alias("sum_t")
     )
-    return total.select(F.expr(f"transform(all, x -> cast(ln((x.t + 1) / (sum_t + {buckets})) - ln((x.n + 1) / (sum_n + {buckets})) as float))").alias("weights"))
+    # With q = n / sum_n, the weight is ln((t + buckets * q) / (sum_t + buckets)) - ln(q).
+    weight = f"if(x.n = 0, 0D, ln((x.t * sum_n / greatest(x.n, 1) + {buckets}) / (sum_t + {buckets})))"
+    return total.select(F.expr(f"transform(all, x -> cast({weight} as float))").alias("weights"))
 
 
 def quality_verdicts(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, buckets: int = BUCKETS) -> DataFrame:

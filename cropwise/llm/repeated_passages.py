@@ -139,7 +139,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     spans = _spans(texts, scratch)
     key = [F.col("doc_id").eqNullSafe(F.col("span_doc")), F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("span_key")]
     spans = spans.select(F.col("doc_id").alias("span_doc"), F.col("text_key").alias("span_key"), "spans")
-    joined = docs.join(spans, key[0] & key[1], "left").select(F.struct(*docs.columns).alias("row"), "text", "spans")
+    joined = docs.join(spans.hint("merge"), key[0] & key[1], "left").select(F.struct(*docs.columns).alias("row"), "text", "spans")
     row_type = joined.schema["row"].dataType.simpleString()
     joined = joined.select("row", F.col("text").cast("string"), "spans")
     cut = joined.mapInArrow(_without_spans, f"row {row_type}, n_words long, n_removed long, kept_text string")
@@ -161,7 +161,7 @@ def _spans(texts: DataFrame, scratch: Scratch) -> DataFrame:
         F.collect_list(F.struct(F.col("copy.start").alias("start"), F.col("copy.windows").alias("windows"), "block")).alias("blocks")
     )
     listed = listed.select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "blocks")
-    found = texts.join(listed, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")))
+    found = texts.join(listed.hint("merge"), F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")))
     windows = scratch.save(found.select("text", "blocks").mapInArrow(_block_windows, "block long, at int, window long"), "windows")
     repeated = windows.groupBy("window").agg((F.min("block") != F.max("block")).alias("twice")).where("twice").select("window")
     partly = windows.join(repeated, "window").groupBy("block").agg(F.collect_set("at").alias("at"))

@@ -129,7 +129,7 @@ def _with_refers_to(pages: DataFrame) -> DataFrame:
     keys = pages.where(F.octet_length("html") >= MIN_REVISIT_BYTES).select("page_id", "digest")
     first = keys.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1 and refers_to is not null")
     revisits = keys.join(first, "digest").where("not page_id <=> refers_to").select(F.col("page_id").alias("p"), F.col("digest").alias("d"), "refers_to").distinct()
-    return pages.join(revisits, F.col("page_id").eqNullSafe(F.col("p")) & (F.col("digest") == F.col("d")), "left").select("page_id", "url", "html", "digest", "refers_to")
+    return pages.join(revisits.hint("merge"), F.col("page_id").eqNullSafe(F.col("p")) & (F.col("digest") == F.col("d")), "left").select("page_id", "url", "html", "digest", "refers_to")
 
 
 def write_bundles(pages: DataFrame, path: str, frame_bytes: int = FRAME_BYTES, file_bytes: int = FILE_BYTES, date: str = UNKNOWN_DATE) -> DataFrame:
