@@ -21,10 +21,9 @@ REMEMBERED = 1_000_000
 class Encoder:
     """Encodes with a byte-level BPE file of the ``tokenizers`` library.
 
-    Its split pattern never lets a token run across a single space between two
-    visible characters, other than by starting with that space. Texts are cut
-    there, and the distinct pieces are encoded and remembered, which gives the
-    same ids as encoding whole texts. Strings of special tokens count as text.
+    Texts are cut where its split pattern starts a new token in any case, and
+    the distinct pieces are encoded and remembered, which gives the same ids as
+    encoding whole texts. Strings of special tokens count as text.
     """
 
     def __init__(self, path: str) -> None:
@@ -76,13 +75,26 @@ class Encoder:
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Single spaces between visible characters. Characters that might be wide spaces count as not visible."""
-    at = np.flatnonzero(data[1:-1] == 32) + 1
-    before, after = data[at - 1], data[at + 1]
-    lead = data[np.maximum(at - 2, 0)]
-    left = ((before > 32) & (before < 127)) | ((before > 127) & (lead > 0xC2) & (lead < 0xE0))
-    right = ((after > 32) & (after < 127)) | ((after > 0xC2) & (after < 0xE0))
-    return at[left & right]
+    """Places where the split pattern always starts a new token.
+
+    These are the end of a run of letters, a single space between visible
+    characters, and the end of a single line break before a letter. Other
+    characters than Latin letters and ASCII are left together.
+    """
+    if len(data) < 3:
+        return np.empty(0, np.int64)
+    ascii_letter = ((data | 32) >= 97) & ((data | 32) <= 122)
+    letter = ascii_letter.copy()
+    # Two-byte letters from À to ÿ; × and ÷ are none.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    plain = data < 128
+    visible = letter | (plain & (data > 32) & (data < 127))
+    lead = visible | (data == 0xC3)
+    cut = np.zeros(len(data), bool)
+    cut[1:] = letter[:-1] & plain[1:] & ~ascii_letter[1:]
+    cut[1:-1] |= visible[:-2] & (data[1:-1] == 32) & lead[2:]
+    cut[2:] |= visible[:-2] & (data[1:-1] == 10) & ascii_letter[2:]
+    return np.flatnonzero(cut)
 
 
 @lru_cache(maxsize=2)

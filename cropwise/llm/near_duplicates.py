@@ -32,7 +32,7 @@ from cropwise.session import ship_code
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 SIGNATURE = 64
-TREES = 16
+TREES = 10
 SMALL_NODE = 24
 MAX_DEPTH = 12
 #: Below this agreement with a document, another one cannot be linked to anything that is linked to it: Jaccard
@@ -202,9 +202,9 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
         large = members.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
-        # One of four orders of all classes decides which member is the head, so that a group has few heads.
-        order = F.struct(F.expr("xxhash64(node_id, pmod(path, 4))"), "node_id", "signature")
-        heads = large.groupBy("path").agg(F.min(order).alias("head")).select("path", F.col("head.node_id").alias("head"), F.col("head.signature").alias("head_signature"))
+        # The smallest id is the head, so that a group has the same head in most nodes.
+        heads = large.groupBy("path").agg(F.min(F.struct("node_id", "signature")).alias("head"))
+        heads = heads.select("path", F.col("head.node_id").alias("head"), F.col("head.signature").alias("head_signature"))
         agree = F.expr("aggregate(zip_with(signature, head_signature, (x, y) -> if(x = y, 1, 0)), 0, (n, x) -> n + x)")
         judged = scratch.save(large.join(heads.hint("merge"), "path").select(*MEMBER, "head", agree.alias("agree")), f"judged{depth}")
         stars.append(judged.where(F.col("agree") >= FAR))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropwise.llm.scratch import Scratch
 from cropwise.llm.words import text_chunks
 from cropwise.session import ship_code
 
@@ -156,7 +157,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ship_code(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.select("page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"), host.alias("host"))
-    marked = pages.join(unimportant_branches(pages), "host", "left").select("page_id", "url", "html", "unimportant")
+    # Written first, so that both sides of the join are dealt out for it alone and Spark can split a large host.
+    unimportant = Scratch(pages.sparkSession, "page-text").save(unimportant_branches(pages), "unimportant")
+    marked = pages.join(unimportant.hint("merge"), "host", "left").select("page_id", "url", "html", "unimportant")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, "html"):

@@ -150,7 +150,9 @@ def _spans(texts: DataFrame, scratch: Scratch) -> DataFrame:
     """(doc_id, text_key, spans): the word ranges of each text that repeated windows cover."""
     blocks = scratch.save(texts.mapInArrow(_blocks, BLOCK_SCHEMA), "blocks")
     index = blocks.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("block") != F.max("block")).alias("mixed"))
-    shared = scratch.save(blocks.join(index.where("n > 1").select("anchor", "mixed"), "anchor"), "shared")
+    # Written first, so that both sides of the join are dealt out for it alone and Spark can split a hot anchor.
+    index = scratch.save(index.where("n > 1").select("anchor", "mixed"), "index")
+    shared = scratch.save(blocks.join(index.hint("merge"), "anchor"), "shared")
     scratch.drop("blocks")
     copy = F.struct("doc_id", "text_key", "start", "windows")
     distinct = scratch.save(

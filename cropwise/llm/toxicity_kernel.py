@@ -146,8 +146,13 @@ def fit_table(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> np.ndar
     place = np.full(len(words), -1)
     place[landmarks] = np.arange(len(landmarks))
     own = place[word] >= 0
-    basis = np.zeros((CLASSES**3, len(landmarks)), np.float32)
-    np.add.at(basis, (code[own], place[word[own]]), value[own])
+    # Only subsequences of landmarks matter.
+    codes, column = np.unique(code[own], return_inverse=True)
+    basis = np.zeros((len(codes), len(landmarks)), np.float32)
+    np.add.at(basis, (column, place[word[own]]), value[own])
+    at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
+    known = codes[at] == code
+    word, code, value = word[known], at[known], value[known]
     similar = np.zeros((len(words), len(landmarks)), np.float32)
     order_by_word = np.argsort(word, kind="stable")
     word, code, value = word[order_by_word], code[order_by_word], value[order_by_word]
@@ -164,7 +169,9 @@ def fit_table(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> np.ndar
     z = np.column_stack((similar @ whiten, np.ones(len(words))))
     bad, good = toxic > 0, clean > 0
     beta = _svm(np.vstack((z[bad], z[good])), np.repeat([1.0, -1.0], [bad.sum(), good.sum()]), np.concatenate((toxic[bad], clean[good])))
-    return (basis @ (whiten @ beta[:-1])).astype(np.float32)
+    table = np.zeros(CLASSES**3, np.float32)
+    table[codes] = basis @ (whiten @ beta[:-1])
+    return table
 
 
 def _svm(z: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-4) -> np.ndarray:

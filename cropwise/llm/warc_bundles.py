@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropwise.llm.scratch import Scratch
 from cropwise.llm.words import text_chunks
 from cropwise.session import ship_code
 from cropwise.sources.report_files import filesystem
@@ -124,11 +125,12 @@ def seek_table(stream, size: int) -> list[tuple[int, int]]:
     return frames
 
 
-def _with_refers_to(pages: DataFrame) -> DataFrame:
+def _with_refers_to(pages: DataFrame, scratch: Scratch) -> DataFrame:
     """(page_id, url, html, digest, refers_to). Only ids and digests are shuffled by digest, so that a payload with many copies is no burden."""
     keys = pages.where(F.octet_length("html") >= MIN_REVISIT_BYTES).select("page_id", "digest")
     first = keys.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1 and refers_to is not null")
-    revisits = keys.join(first, "digest").where("not page_id <=> refers_to").select(F.col("page_id").alias("p"), F.col("digest").alias("d"), "refers_to").distinct()
+    first = scratch.save(first, "first")  # so that Spark can split a hot digest in the next join
+    revisits = keys.join(first.hint("merge"), "digest").where("not page_id <=> refers_to").select(F.col("page_id").alias("p"), F.col("digest").alias("d"), "refers_to").distinct()
     return pages.join(revisits.hint("merge"), F.col("page_id").eqNullSafe(F.col("p")) & (F.col("digest") == F.col("d")), "left").select("page_id", "url", "html", "digest", "refers_to")
 
 
@@ -170,7 +172,7 @@ def write_bundles(pages: DataFrame, path: str, frame_bytes: int = FRAME_BYTES, f
             bundle.close()
 
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    pages = _with_refers_to(pages.withColumn("digest", F.sha2("html", 256)))
+    pages = _with_refers_to(pages.withColumn("digest", F.sha2("html", 256)), Scratch(pages.sparkSession, "page-digests"))
     pages.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{path}/index")
     return pages.sparkSession.read.schema(INDEX_SCHEMA).parquet(f"{path}/index")
 
