@@ -14,7 +14,7 @@ CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 # Java regex class of white space, U+00A0 and the other Unicode spaces included.
 WHITESPACE_CLASS = r"[\s\p{Z}\x1c-\x1f\x85]"
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -9,10 +9,12 @@ the package's example arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropwise.operators import cleaning, estimates, grouped, profiling, statistics
 from cropwise.schema import DEFAULT_CATEGORY, DEFAULT_COUNTRY, DEFAULT_YEAR
-from cropwise.sources.tables import read_crop_records, read_exclusion_labels, read_report_requests
+from cropwise.session import scratch_path
+from cropwise.sources.tables import read_crop_records, read_exclusion_labels, read_report_requests, read_table
 
 
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,37 +192,52 @@ def area_spelling_variants(spark, tables_dir):
 
 
 def yield_consistency_check(spark, tables_dir):
-    return profiling.yield_consistency_check(_typed(spark, tables_dir))
+    known = read_crop_records(spark, tables_dir).where("year IS NOT NULL AND value IS NOT NULL")
+    return profiling.yield_consistency_check(cleaning.clean_typed(known, read_exclusion_labels(spark, tables_dir)))
+
+
+def subtotal_reconciliation(spark, tables_dir):
+    return profiling.subtotal_reconciliation(read_crop_records(spark, tables_dir), read_table(spark, tables_dir, "area_regions"))
 
 
 # Reports -----------------------------------------------------------------------
 
 
-def production_report(spark, tables_dir, category=DEFAULT_CATEGORY, year=DEFAULT_YEAR, country=DEFAULT_COUNTRY):
+def production_report(spark, tables_dir, category=DEFAULT_CATEGORY, year=DEFAULT_YEAR, country=DEFAULT_COUNTRY, report_path=None):
+    """Write the typed report to ``report_path``, by default in the session's scratch folder, and return its lines."""
     from cropwise.plans import report
 
-    return report.production_report(
+    lines = report.production_report(
         read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir), category, year, country
     )
+    return report.publish_report(lines, report_path or scratch_path(spark, "report.tsv"))
 
 
-def all_elements_report(spark, tables_dir, category=DEFAULT_CATEGORY, year=str(DEFAULT_YEAR), country=DEFAULT_COUNTRY):
+def all_elements_report(spark, tables_dir, category=DEFAULT_CATEGORY, year=str(DEFAULT_YEAR), country=DEFAULT_COUNTRY, report_path=None):
+    """Write the all-elements report to ``report_path``, by default in the session's scratch folder, and return its lines."""
     from cropwise.plans import report
 
-    return report.all_elements_report(
+    lines = report.all_elements_report(
         read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir), category, year, country
     )
+    return report.publish_report(lines, report_path or scratch_path(spark, "report.tsv"))
 
 
 # Report requests ---------------------------------------------------------------
 
 
-def batch_reports(spark, tables_dir):
+def batch_reports(spark, tables_dir, output=None):
+    """Answer the whole queue under ``output``, by default a scratch folder, and return the lines of all reports.
+
+    Files keep the path that the request names, below ``output``/reports.
+    """
     from cropwise.plans import batch
 
-    return batch.batch_report_lines(
-        read_report_requests(spark, tables_dir), read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir)
-    )
+    output = output or scratch_path(spark, "batch-reports")
+    requests = read_report_requests(spark, tables_dir)
+    below = F.concat(F.lit(f"{output}/reports/"), F.regexp_replace("report_path", "^([a-z0-9]+:)?/*", ""))
+    paths = requests.select("request_id", below.alias("report_path")).distinct()
+    return batch.serve_batch_reports(requests, read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir), output, paths)
 
 
 def report_request_rejections(spark, tables_dir):

@@ -9,51 +9,29 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropwise.functions.text import trim_control, trim_spaces
 from cropwise.schema import DEFAULT_EXCLUSION_LABELS, FILL_DEFAULTS, PRODUCTION_ELEMENT
 
-# Label lists up to this many entries become an IN-set literal inside the
-# scan stage; longer lists are joined instead.
-MAX_LITERAL_LABELS = 10_000
-
 Labels = DataFrame | Iterable[str] | None
 
 
-def label_values(labels: Labels) -> list[str] | None:
-    """The labels as a list when the list is small enough to inline, else None.
-
-    A DataFrame needs a ``label`` column; only ``MAX_LITERAL_LABELS + 1`` rows
-    are ever fetched, so the size check itself is bounded.
-    """
-    if labels is None:
-        return list(DEFAULT_EXCLUSION_LABELS)
-    if isinstance(labels, DataFrame):
-        rows = labels.select("label").where(F.col("label").isNotNull()).distinct().limit(MAX_LITERAL_LABELS + 1).collect()
-        if len(rows) > MAX_LITERAL_LABELS:
-            return None
-        return sorted(r["label"] for r in rows)
-    return list(labels)
-
-
-def _labels_frame(labels: Labels, spark) -> DataFrame:
+def labels_frame(labels: Labels, spark: SparkSession) -> DataFrame:
+    """The distinct labels as one column ``_label``; None stands for the built-in list."""
     if isinstance(labels, DataFrame):
         return labels.select(F.col("label").alias("_label")).where(F.col("_label").isNotNull()).distinct()
-    return spark.createDataFrame([(v,) for v in labels], "_label string")
+    values = DEFAULT_EXCLUSION_LABELS if labels is None else labels
+    return spark.createDataFrame([(v,) for v in sorted(set(values))], "_label string")
 
 
 def exclude_labels(df: DataFrame, column: str, labels: Labels = None) -> DataFrame:
-    """Drop rows whose ``column`` equals a label exactly; rows with a null value are kept."""
-    values = label_values(labels)
-    if values is not None:
-        if not values:
-            return df
-        return df.where(~F.coalesce(F.col(column).isin(values), F.lit(False)))
-    # A very long list: an anti join, which keeps null keys as required.
-    frame = _labels_frame(labels, df.sparkSession)
-    return df.join(frame, F.col(column) == F.col("_label"), "left_anti")
+    """Drop rows whose ``column`` equals a label exactly; rows with a null value are kept.
+
+    The anti join works on streams too. Spark broadcasts the labels if they are small.
+    """
+    return df.join(labels_frame(labels, df.sparkSession), F.col(column) == F.col("_label"), "left_anti")
 
 
 def exclude_regions(records: DataFrame, labels: Labels = None) -> DataFrame:

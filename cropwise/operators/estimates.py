@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from cropwise.operators.cleaning import TYPED_CLEAN_SQL, is_production
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch as a power of two; the usual error is about 1.04 / sqrt(2 ** bits).
+SKETCH_BITS = 12
 # Quantile summary accuracy: rank error at most 1/accuracy of the group size.
 MEDIAN_ACCURACY = 10_000
 TREND_YEAR = 2016
 
 
-def approx_reporting_countries(cleaned: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_reporting_countries(cleaned: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated number of distinct areas with production rows per crop and year."""
     return (
         cleaned.where(is_production())
         .groupBy("category", "year")
-        .agg(F.approx_count_distinct("country_or_area", rsd).cast("bigint").alias("areas_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("country_or_area", bits)).cast("bigint").alias("areas_estimate"))
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropwise.operators.cleaning import TYPED_CLEAN_SQL, UNTYPED_CLEAN_SQL
+from cropwise.operators.statistics import truncated_mean
 from cropwise.functions.ordering import asc_last, desc_last, typed_rank_order
 from cropwise.operators.cleaning import is_production
 from cropwise.operators.ranking import positions_within_groups
@@ -130,7 +131,7 @@ def all_elements_stats_by_country(untyped: DataFrame) -> DataFrame:
         .agg(
             F.min("Value").cast("bigint").alias("Min_Production"),
             F.max("Value").cast("bigint").alias("Max_Production"),
-            F.avg("Value").cast("bigint").alias("Average_Production"),
+            truncated_mean("Value").alias("Average_Production"),
         )
     )
 
@@ -155,40 +156,26 @@ def profile_gap_by_category_year(records: DataFrame, labels) -> DataFrame:
     both totals. A side with no rows in a group is null.
     """
     from cropwise.functions.text import trim_control, trim_spaces
-    from cropwise.operators.cleaning import label_values
+    from cropwise.operators.cleaning import labels_frame
     from cropwise.schema import PRODUCTION_ELEMENT
 
-    values = label_values(labels)
-    if values is None:
-        # Too many labels to inline: fall back to the two cleaned tables and a join.
-        from cropwise.operators.cleaning import clean_typed, clean_untyped
-
-        typed = production_totals_by_category_year(clean_typed(records, labels)).withColumnRenamed("Total_Production", "typed_total")
-        untyped = (
-            all_elements_totals_by_category_year(clean_untyped(records, labels))
-            .withColumnRenamed("Category", "category")
-            .withColumnRenamed("Year", "year")
-            .withColumnRenamed("Total_Production", "all_elements_total")
-        )
-        joined = typed.join(untyped, ["category", "year"], "full_outer")
-    else:
-        area = F.col("country_or_area")
-        typed_area = trim_control(F.coalesce(area, F.lit("blank")))
-        typed_kept = ~typed_area.isin(values) if values else F.lit(True)
-        untyped_kept = ~F.coalesce(trim_spaces(area).isin(values), F.lit(False)) if values else F.lit(True)
-        is_typed = typed_kept & (F.col("element") == F.lit(PRODUCTION_ELEMENT))
-        is_untyped = untyped_kept & F.col("year").isNotNull()
-        joined = (
-            records.where(F.col("category").isNotNull())
-            .groupBy(F.col("category"), F.coalesce(F.col("year"), F.lit(0)).alias("year"))
-            .agg(
-                F.sum(F.when(is_typed, F.coalesce(F.col("value"), F.lit(0)))).cast("bigint").alias("typed_total"),
-                F.sum(F.when(is_untyped, F.col("value"))).cast("bigint").alias("all_elements_total"),
-                F.count(F.when(is_typed, 1)).alias("_typed_rows"),
-                F.count(F.when(is_untyped, 1)).alias("_untyped_rows"),
-            )
-            .where((F.col("_typed_rows") > 0) | (F.col("_untyped_rows") > 0))
+    listed = labels_frame(labels, records.sparkSession)
+    area = F.col("country_or_area")
+    for name, trimmed in (("_typed_label", trim_control(F.coalesce(area, F.lit("blank")))), ("_untyped_label", trim_spaces(area))):
+        records = records.join(listed.withColumnRenamed("_label", name), trimmed == F.col(name), "left")
+    is_typed = F.col("_typed_label").isNull() & (F.col("element") == F.lit(PRODUCTION_ELEMENT))
+    is_untyped = F.col("_untyped_label").isNull() & F.col("year").isNotNull()
+    joined = (
+        records.where(F.col("category").isNotNull())
+        .groupBy(F.col("category"), F.coalesce(F.col("year"), F.lit(0)).alias("year"))
+        .agg(
+            F.sum(F.when(is_typed, F.coalesce(F.col("value"), F.lit(0)))).cast("bigint").alias("typed_total"),
+            F.sum(F.when(is_untyped, F.col("value"))).cast("bigint").alias("all_elements_total"),
+            F.count(F.when(is_typed, 1)).alias("_typed_rows"),
+            F.count(F.when(is_untyped, 1)).alias("_untyped_rows"),
         )
+        .where((F.col("_typed_rows") > 0) | (F.col("_untyped_rows") > 0))
+    )
     gap = F.col("all_elements_total") - F.col("typed_total")
     return joined.select("category", "year", "typed_total", "all_elements_total", gap.cast("bigint").alias("gap"))
 
@@ -271,7 +258,9 @@ FROM t FULL OUTER JOIN u ON t.category = u.Category AND t.year = u.Year"""
 
 
 def production_growth_by_decade(cleaned: DataFrame) -> DataFrame:
-    """Total production per crop and decade, with the change from the crop's previous decade.
+    """Total production per crop and decade, with the change from the decade before.
+
+    Both are null if the crop has no rows in the decade before.
 
     Rows with a missing year (0) are left out. The decade totals are
     aggregated first; the comparison window then runs over one row per crop
@@ -284,7 +273,9 @@ def production_growth_by_decade(cleaned: DataFrame) -> DataFrame:
         .groupBy("category", decade.alias("decade"))
         .agg(F.sum("value").cast("bigint").alias("total_production"))
     )
-    previous = F.lag("total_production").over(Window.partitionBy("category").orderBy("decade"))
+    earlier = Window.partitionBy("category").orderBy("decade")
+    follows = F.lag("decade").over(earlier) == F.col("decade") - 10
+    previous = F.when(follows, F.lag("total_production").over(earlier))
     with_previous = totals.withColumn("previous_total", previous)
     return with_previous.withColumn("change", (F.col("total_production") - F.col("previous_total")).cast("bigint"))
 
@@ -292,7 +283,6 @@ def production_growth_by_decade(cleaned: DataFrame) -> DataFrame:
 PRODUCTION_GROWTH_BY_DECADE_SQL = f"""{_TYPED},
 d AS (SELECT category, CAST(floor(year / 10) * 10 AS INTEGER) AS decade, CAST(sum(value) AS BIGINT) AS total_production
       FROM prod WHERE year > 0 GROUP BY 1, 2)
-SELECT category, decade, total_production,
-       lag(total_production) OVER (PARTITION BY category ORDER BY decade) AS previous_total,
-       CAST(total_production - lag(total_production) OVER (PARTITION BY category ORDER BY decade) AS BIGINT) AS change
-FROM d"""
+SELECT d.category, d.decade, d.total_production,
+       b.total_production AS previous_total, CAST(d.total_production - b.total_production AS BIGINT) AS change
+FROM d LEFT JOIN d b ON b.category = d.category AND b.decade = d.decade - 10"""

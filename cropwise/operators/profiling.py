@@ -7,11 +7,14 @@ joins or compares, so the joins see small aggregated tables.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropwise.functions.text import trim_control, trim_spaces, trim_whitespace
-from cropwise.operators.cleaning import TYPED_CLEAN_SQL, is_production, label_values
+from cropwise.operators.cleaning import TYPED_CLEAN_SQL, is_production, labels_frame
 from cropwise.schema import PRODUCTION_ELEMENT, RECORD_COLUMNS
 
 _WHITESPACE_SQL = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
@@ -23,13 +26,6 @@ def exclusion_audit(records: DataFrame, labels: DataFrame) -> DataFrame:
     typed = per_area.groupBy(trim_control("country_or_area").alias("label")).agg(F.sum("_n").alias("typed_rows_dropped"))
     untyped = per_area.groupBy(trim_spaces("country_or_area").alias("label")).agg(F.sum("_n").alias("untyped_rows_dropped"))
     names = labels.select("label", "label_group")
-    values = label_values(labels)
-    if values is not None:
-        typed = typed.where(F.col("label").isin(values))
-        untyped = untyped.where(F.col("label").isin(values))
-    else:
-        typed = typed.join(names.select("label"), "label", "left_semi")
-        untyped = untyped.join(names.select("label"), "label", "left_semi")
     out = names.join(typed, "label", "left").join(untyped, "label", "left")
     return out.select(
         "label",
@@ -40,23 +36,31 @@ def exclusion_audit(records: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(cleaned: DataFrame) -> DataFrame:
-    """Area, crop, element and year combinations held by two or more cleaned rows."""
+    """Area, crop, element and year combinations held by two or more cleaned rows.
+
+    Keys are counted first. Distinct values are counted only for the few keys
+    whose rows disagree.
+    """
     keys = ["country_or_area", "category", "element", "year"]
-    return (
-        cleaned.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.countDistinct("value").alias("value_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-        .where(F.col("row_count") >= 2)
-    )
+    counted = cleaned.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    counted = counted.where(F.col("row_count") >= 2)
+    same = lambda other: reduce(and_, (F.col(k).eqNullSafe(F.col(f"{other}{k}")) for k in keys))
+    renamed = lambda df, prefix: df.select(*(F.col(k).alias(f"{prefix}{k}") for k in keys), *(c for c in df.columns if c not in keys))
+    varied = renamed(counted.where("min_value <> max_value").select(*keys), "_v_")
+    values = cleaned.join(varied, same("_v_"), "left_semi").groupBy(*keys).agg(F.countDistinct("value").alias("_values"))
+    out = counted.join(renamed(values, "_n_"), same("_n_"), "left")
+    return out.select(*keys, "row_count", F.coalesce("_values", F.lit(1)).cast("bigint").alias("value_count"), "min_value", "max_value")
 
 
 def repeated_rows(records: DataFrame) -> DataFrame:
-    """Raw rows that occur more than once, with the number of copies."""
-    return records.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    """Raw rows that occur more than once, with the number of copies.
+
+    Only rows whose hash repeats are grouped by all their columns.
+    """
+    hashed = records.withColumn("_hash", F.xxhash64(*RECORD_COLUMNS))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    rows = hashed.join(repeated, "_hash", "left_semi")
+    return rows.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def column_null_profile(records: DataFrame) -> DataFrame:
@@ -165,11 +169,12 @@ def unlisted_subtotal_detection(records: DataFrame, labels: DataFrame) -> DataFr
         F.count(F.when(F.col("value_footnotes") == "A", 1)).alias("aggregate_rows"),
         F.countDistinct("category").alias("crops"),
     )
-    values = label_values(labels) or []
+    hidden = labels_frame(labels, records.sparkSession).withColumn("_hidden", F.lit(True))
+    per_area = per_area.join(hidden, trim_whitespace("country_or_area") == F.col("_label"), "left")
     flagged = (
         per_area.withColumn("aggregate_share", F.col("aggregate_rows") / F.col("rows"))
         .withColumn("name_match", F.col("country_or_area").rlike(pattern))
-        .withColumn("hidden_label", trim_whitespace("country_or_area").isin(values))
+        .withColumn("hidden_label", F.coalesce("_hidden", F.lit(False)))
     )
     return flagged.where(
         (F.col("aggregate_share") >= 0.5) | (F.col("name_match") & (F.col("aggregate_rows") > 0))
@@ -243,7 +248,8 @@ def yield_consistency_check(cleaned: DataFrame, tolerance: float = YIELD_TOLERAN
     One conditional aggregation per (area, crop, year) collects the three
     elements. Keys where an element is restated with several values are left
     to ``duplicate_keys``; keys lacking an element or with no harvested area
-    are skipped. The gap is stated minus computed yield in Hg/Ha.
+    are skipped. Leave rows without year or value out before cleaning, which
+    would fill them with 0. The gap is stated minus computed yield in Hg/Ha.
     """
     elements = {"production": PRODUCTION_ELEMENT, "area_harvested": "Area Harvested", "stated_yield": "Yield"}
     aggs = []
@@ -263,7 +269,9 @@ def yield_consistency_check(cleaned: DataFrame, tolerance: float = YIELD_TOLERAN
     )
 
 
-YIELD_CONSISTENCY_CHECK_SQL = f"""{_TYPED},
+_KNOWN = "FROM (SELECT * FROM crop_records WHERE year IS NOT NULL AND value IS NOT NULL)"
+
+YIELD_CONSISTENCY_CHECK_SQL = f"""{_TYPED.replace('FROM crop_records', _KNOWN)},
 k AS (
   SELECT country_or_area, category, year,
          min(value) FILTER (WHERE element = 'Production Quantity') AS production,
@@ -281,3 +289,36 @@ SELECT country_or_area, category, year, production, area_harvested, stated_yield
        CAST(stated_yield AS DOUBLE) - computed_yield AS gap
 FROM c
 WHERE abs(CAST(stated_yield AS DOUBLE) - computed_yield) > greatest(1.0, abs(CAST(stated_yield AS DOUBLE)) * {YIELD_TOLERANCE})"""
+
+
+def subtotal_reconciliation(records: DataFrame, area_regions: DataFrame) -> DataFrame:
+    """Each subtotal's stated production per crop and year, against the sum of the areas under it.
+
+    Every area has one figure per crop and year, the greatest if its rows
+    disagree. ``area_regions`` (region, area) says which areas a subtotal covers.
+    """
+    known = "country_or_area IS NOT NULL AND category IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL"
+    rows = records.where((F.col("element") == PRODUCTION_ELEMENT) & F.expr(known))
+    figures = rows.groupBy(trim_control("country_or_area").alias("area"), "category", "year").agg(F.max("value").alias("figure"))
+    members = area_regions.select("region", "area").distinct()
+    sums = figures.join(members, "area").groupBy("region", "category", "year").agg(F.count("*").alias("areas"), F.sum("figure").alias("areas_total"))
+    stated = figures.withColumnRenamed("area", "region").join(members.select("region").distinct(), "region", "left_semi")
+    both = stated.join(sums, ["region", "category", "year"], "left")
+    return both.select(
+        "region", "category", "year", F.col("figure").alias("subtotal_value"), F.coalesce("areas", F.lit(0)).cast("bigint").alias("areas"),
+        "areas_total", (F.col("figure") - F.col("areas_total")).alias("gap"),
+    )
+
+
+SUBTOTAL_RECONCILIATION_SQL = r"""
+WITH f AS (
+  SELECT regexp_replace(country_or_area, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS area, category, year, max(value) AS figure
+  FROM crop_records
+  WHERE element = 'Production Quantity' AND country_or_area IS NOT NULL AND category IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL
+  GROUP BY 1, 2, 3),
+s AS (SELECT region, category, year, count(*) AS areas, sum(figure) AS total
+      FROM f JOIN (SELECT DISTINCT region, area FROM area_regions) USING (area) GROUP BY 1, 2, 3)
+SELECT f.area AS region, f.category, f.year, f.figure AS subtotal_value, coalesce(s.areas, 0) AS areas,
+       CAST(s.total AS BIGINT) AS areas_total, CAST(f.figure - s.total AS BIGINT) AS gap
+FROM f LEFT JOIN s ON s.region = f.area AND s.category = f.category AND s.year = f.year
+WHERE f.area IN (SELECT region FROM area_regions)"""

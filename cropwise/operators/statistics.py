@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropwise.operators.cleaning import TYPED_CLEAN_SQL, UNTYPED_CLEAN_SQL
@@ -23,7 +23,7 @@ from cropwise.schema import RECORD_COLUMNS
 
 TOP_K = 10
 
-_INTEGER_TEXT = re.compile(r"^-?[0-9]+$")
+_INTEGER_TEXT = re.compile(r"-?[0-9]+")
 
 
 def year_argument(year: int | str) -> int:
@@ -32,11 +32,16 @@ def year_argument(year: int | str) -> int:
         raise ValueError(f"year must be an integer, got {year!r}")
     if isinstance(year, int):
         return year
-    if isinstance(year, str) and _INTEGER_TEXT.match(year):
+    if isinstance(year, str) and _INTEGER_TEXT.fullmatch(year):
         return int(year)
     raise ValueError(f"year must be an integer, got {year!r}")
 
 
+def truncated_mean(column: str) -> Column:
+    """Mean of integers, truncated toward zero; exact beyond the range in which doubles hold every integer."""
+    return F.expr(f"sum(cast({column} AS decimal(28, 0))) div nullif(count({column}), 0)")
+
+
 def _with_position(top: DataFrame, order, columns) -> DataFrame:
     """Number an already limited result 1..k (a single small partition)."""
     w = Window.orderBy(*order)
@@ -119,7 +124,7 @@ def stats_all_elements(untyped: DataFrame, category: str, country: str) -> DataF
     return rows_of_country(untyped, category, country).agg(
         F.min("Value").cast("bigint").alias("Min_Production"),
         F.max("Value").cast("bigint").alias("Max_Production"),
-        F.avg("Value").cast("bigint").alias("Average_Production"),
+        truncated_mean("Value").alias("Average_Production"),
     )
 
 

@@ -58,11 +58,15 @@ def write_table_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     """Write ``df`` to ``path`` unless a complete result is already there.
 
     Returns True when this call wrote the table. The data goes to a staging
-    folder first and is renamed into place in one step.
+    folder first and is then renamed. A table counts as complete once it holds
+    the marker file _SUCCESS. A folder without one, as a rename that was stopped
+    half way may leave on an object store, is an error and left for the user.
     """
     spark = df.sparkSession
-    if path_exists(spark, path):
+    if path_exists(spark, f"{path}/_SUCCESS"):
         return False
+    if path_exists(spark, path):
+        raise ReportExistsError(f"{path} exists but is not a complete table")
     staging = _staging(path)
     df.write.format(fmt).mode("errorifexists").save(staging)
     fs, dst = hadoop_fs(spark, path)
@@ -88,7 +92,7 @@ def write_text_file(lines: DataFrame, path: str, line_col: str = "line", order:
     if path_exists(spark, path):
         raise ReportExistsError(path)
     staging = _staging(path)
-    one = lines.coalesce(1)
+    one = lines.repartition(1)
     if order:
         one = one.sortWithinPartitions(*order)
     one.select(F.col(line_col).alias("value")).write.mode("errorifexists").text(staging)

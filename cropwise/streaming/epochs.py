@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cropwise.sources.sinks import hadoop_fs, path_exists, write_table_once
@@ -10,6 +11,12 @@ from cropwise.sources.sinks import hadoop_fs, path_exists, write_table_once
 PREFIX = "epoch="
 
 
+def limited_stream(spark: SparkSession, schema, files_per_batch: int | None = None) -> DataStreamReader:
+    """A file stream reader; batches take all new files unless a limit is given."""
+    reader = spark.readStream.schema(schema)
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def epoch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/{PREFIX}{batch_id:012d}"
 

@@ -12,37 +12,31 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cropwise.operators.cleaning import clean_typed, label_values
+from cropwise.operators.cleaning import clean_typed
 from cropwise.schema import LINES_SCHEMA
 from cropwise.sources.export_csv import parse_export_lines, quarantine_export_lines
-from cropwise.streaming.epochs import write_epoch
+from cropwise.streaming.epochs import limited_stream, write_epoch
 
 INGEST_COLUMNS = (
     "file_name", "line_no", "country_or_area", "element_code", "element", "year", "unit", "value", "value_footnotes", "category",
 )
 
 
-def export_lines_stream(spark: SparkSession, landing_path: str, files_per_batch: int = 1) -> DataFrame:
+def export_lines_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed export-line files as a stream, oldest first, a few files per batch."""
-    return (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(landing_path)
-    )
+    return limited_stream(spark, LINES_SCHEMA, files_per_batch).parquet(landing_path)
 
 
 def start_csv_ingest(
     lines: DataFrame, labels, records_out: str, quarantine_out: str, checkpoint_location: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the ingestion query; with ``available_now`` it stops once the landed files are done."""
-    values = label_values(labels)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_epoch(quarantine_export_lines(batch), quarantine_out, batch_id)
-            cleaned = clean_typed(parse_export_lines(batch), values).select(*INGEST_COLUMNS)
+            cleaned = clean_typed(parse_export_lines(batch), labels).select(*INGEST_COLUMNS)
             write_epoch(cleaned, records_out, batch_id)
         finally:
             batch.unpersist()

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cropwise.operators.cleaning import clean_typed, clean_untyped, label_values
+from cropwise.operators.cleaning import clean_typed, clean_untyped
 from cropwise.plans.batch import all_elements_batch_lines, decide_requests, typed_batch_lines
 from cropwise.sources.report_files import write_report_files
 from cropwise.sources.sinks import path_exists
-from cropwise.streaming.epochs import completed_epochs, epoch_path, write_epoch
+from cropwise.streaming.epochs import completed_epochs, epoch_path, limited_stream, write_epoch
 
 REQUEST_SCHEMA = (
     "request_id bigint, requested_at timestamp, received_at timestamp, profile string, category string, "
@@ -32,8 +32,8 @@ REQUEST_SCHEMA = (
 )
 
 
-def requests_stream(spark: SparkSession, landing_path: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_path)
+def requests_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
+    return limited_stream(spark, REQUEST_SCHEMA, files_per_batch).parquet(landing_path)
 
 
 def _union_epochs(spark: SparkSession, base: str, below: int, schema: str) -> DataFrame:
@@ -54,9 +54,8 @@ def start_report_requests(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the request server. ``output`` gets log/, lines/, retracted/, rejections/ and files/ epochs."""
-    values = label_values(labels)
-    typed = clean_typed(records, values)
-    untyped = clean_untyped(records, values)
+    typed = clean_typed(records, labels)
+    untyped = clean_untyped(records, labels)
     log_dir, lines_dir, retracted_dir = f"{output}/log", f"{output}/lines", f"{output}/retracted"
     rejections_dir, files_dir = f"{output}/rejections", f"{output}/files"
 

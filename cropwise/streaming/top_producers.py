@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import _parse_datatype_string
 
-from cropwise.operators.cleaning import clean_typed, is_production, label_values
+from cropwise.operators.cleaning import clean_typed, is_production
 from cropwise.operators.grouped import top_producers_by_category_year
 from cropwise.streaming.epochs import completed_epochs, latest_before, read_latest, write_epoch
 
@@ -25,7 +25,7 @@ TOP_SCHEMA = (
 
 
 def production_rows_stream(records: DataFrame, labels) -> DataFrame:
-    return clean_typed(records, label_values(labels)).where(is_production()).select(*TOP_COLUMNS)
+    return clean_typed(records, labels).where(is_production()).select(*TOP_COLUMNS)
 
 
 def start_top_producers(

@@ -12,20 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cropwise.operators.cleaning import clean_typed, is_production, label_values
+from cropwise.operators.cleaning import clean_typed, is_production
 from cropwise.schema import RECORD_SCHEMA
-from cropwise.streaming.epochs import read_latest, write_epoch
+from cropwise.streaming.epochs import limited_stream, read_latest, write_epoch
 
 TOTALS_SCHEMA = "category string, year int, Total_Production bigint"
 
 
-def records_stream(spark: SparkSession, landing_path: str, files_per_batch: int = 1) -> DataFrame:
+def records_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed crop-record files as a stream under the fixed eight-column schema."""
-    return spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_path)
+    return limited_stream(spark, RECORD_SCHEMA, files_per_batch).parquet(landing_path)
 
 
 def production_totals_stream(records: DataFrame, labels) -> DataFrame:
-    cleaned = clean_typed(records, label_values(labels))
+    cleaned = clean_typed(records, labels)
     return (
         cleaned.where(is_production())
         .groupBy("category", "year")

@@ -50,17 +50,6 @@ def test_trim_functions(spark):
     assert tuple(got[2]) == (None, None, None)
 
 
-def test_label_table_and_long_list_agree(spark, monkeypatch):
-    from cropwise.operators import cleaning
-
-    labels = spark.createDataFrame([("World", "global"), ("Europe", "europe")], "label string, label_group string")
-    df = records(spark, PADDED)
-    inlined = sorted(map(tuple, clean_untyped(df, labels).collect()), key=str)
-    monkeypatch.setattr(cleaning, "MAX_LITERAL_LABELS", 1)
-    joined = sorted(map(tuple, clean_untyped(df, labels).collect()), key=str)
-    assert inlined == joined
-
-
 def test_filters_reach_the_scan(spark, data_dir):
     from cropwise.operators.statistics import total_production
     from cropwise.sources.tables import read_crop_records

@@ -16,23 +16,23 @@ def _lines(df):
 
 
 def test_typed_report_lines(spark):
-    lines = _lines(report.production_report(records(spark, UNIT_ROWS), [], "apples", 2001, "Algeria"))
+    lines = _lines(report.production_report(records(spark, UNIT_ROWS), [], "figs", 2001, "Eastvale"))
     assert lines[0] == (1, 0, "Min_Production\tMax_Production\tAverage_Production")
-    assert lines[1] == (1, 1, "11480\t104900\t58190.0")
-    assert (2, 1, "Algeria\t51\tProduction Quantity\t2001\ttonnes\t104900\tblanck\tapples") in lines
-    assert (2, 2, "Armenia\t51\tProduction Quantity\t2001\ttonnes\t35380\tblanck\tapples") in lines
-    assert lines[-1] == (4, 1, "140280")
+    assert lines[1] == (1, 1, "120\t500\t310.0")
+    assert (2, 1, "Eastvale\t51\tProduction Quantity\t2001\ttonnes\t500\tF\tfigs") in lines
+    assert (2, 2, "Northby\t51\tProduction Quantity\t2001\ttonnes\t500\t*\tfigs") in lines
+    assert lines[-1] == (4, 1, "1300")
 
 
 def test_empty_sections(spark):
-    lines = _lines(report.production_report(records(spark, UNIT_ROWS), [], "apples", 2001, "Egypt"))
+    lines = _lines(report.production_report(records(spark, UNIT_ROWS), [], "figs", 2001, "Nowhere"))
     assert (1, 1, "\t\t") in lines
     assert [l for l in lines if l[0] == 3] == [(3, 0, "\t".join(report.RECORD_COLUMNS))]
 
 
 def test_year_refused_before_work(spark):
     with pytest.raises(ValueError):
-        report.all_elements_report(records(spark, UNIT_ROWS), [], "apples", "20x1", "Algeria")
+        report.all_elements_report(records(spark, UNIT_ROWS), [], "figs", "20x1", "Eastvale")
 
 
 def test_tab_in_a_field_is_quoted(spark):
@@ -42,13 +42,13 @@ def test_tab_in_a_field_is_quoted(spark):
 
 
 def test_write_report_once(spark, tmp_path):
-    lines = report.production_report(records(spark, UNIT_ROWS), [], "apples", 2001, "Algeria")
+    lines = report.production_report(records(spark, UNIT_ROWS), [], "figs", 2001, "Eastvale")
     target = str(tmp_path / "out" / "report.tsv")
     report.write_report(lines, target)
     text = open(target, encoding="utf-8").read()
     blocks = text.split("\n\n")
-    assert blocks[0] == "Min_Production\tMax_Production\tAverage_Production\n11480\t104900\t58190.0"
-    assert text.endswith("Total_Production\n140280\n\n")
+    assert blocks[0] == "Min_Production\tMax_Production\tAverage_Production\n120\t500\t310.0"
+    assert text.endswith("Total_Production\n1300\n\n")
     with pytest.raises(ReportExistsError):
         report.write_report(lines, target)
     assert open(target, encoding="utf-8").read() == text
@@ -58,13 +58,13 @@ def test_write_report_once(spark, tmp_path):
 
 # Made-up queue rows: retries, a bad profile, a bad year and a reused path.
 REQUESTS = [
-    (1, "2025-01-01 10:00:00", "2025-01-01 10:00:01", "typed", "apples", "2001", "Algeria", "r/1.tsv"),
-    (1, "2025-01-01 10:00:00", "2025-01-01 10:00:01", "typed", "apples", "2001", "Algeria", "r/1.tsv"),
-    (2, "2025-01-02 10:00:00", "2025-01-02 10:00:01", "TYPED", "apples", "2001", "Algeria", "r/2.tsv"),
-    (3, "2025-01-03 10:00:00", "2025-01-03 10:00:01", "all_elements", "apples", "20x1", "Algeria", "r/3.tsv"),
-    (4, "2025-01-04 10:00:00", "2025-01-04 10:00:01", "all_elements", "apples", "2007", "Afghanistan", "r/1.tsv"),
+    (1, "2025-01-01 10:00:00", "2025-01-01 10:00:01", "typed", "figs", "2001", "Eastvale", "r/1.tsv"),
+    (1, "2025-01-01 10:00:00", "2025-01-01 10:00:01", "typed", "figs", "2001", "Eastvale", "r/1.tsv"),
+    (2, "2025-01-02 10:00:00", "2025-01-02 10:00:01", "TYPED", "figs", "2001", "Eastvale", "r/2.tsv"),
+    (3, "2025-01-03 10:00:00", "2025-01-03 10:00:01", "all_elements", "figs", "20x1", "Eastvale", "r/3.tsv"),
+    (4, "2025-01-04 10:00:00", "2025-01-04 10:00:01", "all_elements", "figs", "1999", "Southmark", "r/1.tsv"),
     (5, "2024-12-31 10:00:00", "2025-01-05 10:00:01", "year", None, "2001", None, "r/5.tsv"),
-    (6, "2025-01-06 10:00:00", "2025-01-06 10:00:01", "all_elements", "apples", "2007", "Afghanistan", "r/6.tsv"),
+    (6, "2025-01-06 10:00:00", "2025-01-06 10:00:01", "all_elements", "figs", "1999", "Southmark", "r/6.tsv"),
     (7, "2025-01-07 10:00:00", "2025-01-07 10:00:01", "typed", None, "2001", None, "r/7.tsv"),
 ]
 
@@ -93,8 +93,8 @@ def test_batch_equals_single_reports(spark, requests):
     for r in lines.collect():
         by_request.setdefault(r["request_id"], []).append((r["section_no"], r["line_no"], r["line"]))
     assert set(by_request) == {1, 6, 7}
-    assert sorted(by_request[1]) == _lines(report.production_report(crops, [], "apples", 2001, "Algeria"))
-    assert sorted(by_request[6]) == _lines(report.all_elements_report(crops, [], "apples", "2007", "Afghanistan"))
+    assert sorted(by_request[1]) == _lines(report.production_report(crops, [], "figs", 2001, "Eastvale"))
+    assert sorted(by_request[6]) == _lines(report.all_elements_report(crops, [], "figs", "1999", "Southmark"))
     # A null crop and area match nothing: headers and empty aggregate lines only.
     assert sorted(by_request[7]) == [
         (1, 0, "Min_Production\tMax_Production\tAverage_Production"), (1, 1, "\t\t"),
@@ -114,5 +114,5 @@ def test_report_files_written_once(spark, requests, tmp_path):
     again = {r["request_id"]: r["status"] for r in write_report_files(lines, paths).collect()}
     assert again == {1: "exists", 6: "exists", 7: "exists"}
     text = open(tmp_path / "r" / "1.tsv", encoding="utf-8").read()
-    assert text.startswith("Min_Production\tMax_Production\tAverage_Production\n11480\t104900\t58190.0\n\n")
+    assert text.startswith("Min_Production\tMax_Production\tAverage_Production\n120\t500\t310.0\n\n")
     assert sorted(os.listdir(tmp_path / "r")) == ["1.tsv", "6.tsv", "7.tsv"]

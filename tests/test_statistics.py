@@ -16,25 +16,23 @@ def unit(spark):
 @pytest.mark.parametrize("rows", [UNIT_ROWS, UNIT_ROWS[::-1]])
 def test_unit_rows(spark, rows):
     df = records(spark, rows)
-    assert st.total_production(df, "apples", 2001).head()[0] == 140280
-    assert st.rank_years(df, "apples", "Algeria").orderBy("position").head()["year"] == 2001
-    top = st.top_producers(df, "apples", 2001).orderBy("position").collect()
-    assert [r["country_or_area"] for r in top] == ["Algeria", "Armenia"]
-    assert [r["position"] for r in top] == [1, 2]
+    assert st.total_production(df, "figs", 2001).head()[0] == 1300
+    assert [r["year"] for r in st.rank_years(df, "figs", "Eastvale").orderBy("position").collect()] == [2001, 1999]
+    top = st.top_producers(df, "figs", 2001).orderBy("position").collect()
+    assert [(r["position"], r["country_or_area"]) for r in top] == [(1, "Eastvale"), (2, "Northby"), (3, "Southmark")]
 
 
 def test_stats_and_empty_results(unit):
-    assert tuple(st.production_stats(unit, "apples", "Algeria").head()) == (11480, 104900, 58190.0)
-    assert tuple(st.production_stats(unit, "apples", "Afghanistan").head()) == (17500, 17500, 17500.0)
-    assert tuple(st.production_stats(unit, "apples", "Egypt").head()) == (None, None, None)
-    assert st.top_year(unit, "apples", "Egypt").count() == 0
-    assert st.total_production(unit, "apples", 2007).head()[0] is None
+    assert tuple(st.production_stats(unit, "figs", "Eastvale").head()) == (120, 500, 310.0)
+    assert tuple(st.production_stats(unit, "figs", "Nowhere").head()) == (None, None, None)
+    assert st.top_year(unit, "figs", "Nowhere").count() == 0
+    assert st.total_production(unit, "figs", 2007).head()[0] is None
 
 
 def test_untyped_on_unit_rows(spark, unit):
     untyped = clean_untyped(unit, [])
-    assert tuple(st.stats_all_elements(untyped, "apples", "Afghanistan").head()) == (2350, 17500, 9925)
-    assert st.total_all_elements(untyped, "apples", "2007").head()[0] == 2350
+    assert tuple(st.stats_all_elements(untyped, "figs", "Eastvale").head()) == (120, 900, 506)
+    assert st.total_all_elements(untyped, "figs", "2001").head()[0] == 2200
 
 
 def test_year_argument_refused(unit):
