@@ -38,7 +38,7 @@ MAX_DEPTH = 12
 #: Below this agreement with a document, another one cannot be linked to anything that is linked to it: Jaccard
 #: distances add up, so links on both sides leave an overlap of half the union at least. 4 standard deviations less than that.
 FAR = 16
-BLOCK = 256
+BLOCK = 1024
 MEMBER = ["path", "node_id", "size", "signature"]
 # Signature values that must agree before a pair is confirmed on full sets: 4 standard deviations
 # below what a pair at the threshold is expected to share.
@@ -127,19 +127,44 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similar_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures agree enough: each of ``left`` with each of ``right``, or all of ``left`` if right is null."""
+    """Pairs of each group's members whose signatures agree enough."""
     for batch in batches:
         out = []
-        for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-            ids, signatures = _members(left)
-            others, theirs = _members(right) if right.is_valid else (ids, signatures)
+        for group in batch.column("members"):
+            ids, signatures = _members(group)
             for i, row in enumerate(signatures):
-                near = np.flatnonzero(np.count_nonzero(theirs == row, axis=1) >= AGREE)
-                near = others[near]
+                near = ids[i + 1 :][np.count_nonzero(signatures[i + 1 :] == row, axis=1) >= AGREE]
                 out.append(np.column_stack((np.full(len(near), ids[i]), near)))
-        pairs = np.concatenate(out) if out else np.empty((0, 2), np.int64)
-        pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
-        yield pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+        yield _pairs(out)
+
+
+def _spanning_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that connect all members of ``left`` and ``right`` which similar signatures connect.
+
+    They form a spanning forest of greatest agreement, so at every threshold
+    it connects the same members as all similar pairs would, with fewer pairs
+    than members.
+    """
+    for batch in batches:
+        out = []
+        for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
+            ids, signatures = (np.concatenate(parts) for parts in zip(_members(left), _members(right), strict=True))
+            best, parent, outside, at = np.full(len(ids), -1), np.zeros(len(ids), int), np.ones(len(ids), bool), 0
+            for _ in range(len(ids) - 1):
+                outside[at] = False
+                agree = np.count_nonzero(signatures == signatures[at], axis=1)
+                better = outside & (agree > best)
+                best[better], parent[better] = agree[better], at
+                at = int(np.argmax(np.where(outside, best, -2)))
+                if best[at] >= AGREE:
+                    out.append([[ids[at], ids[parent[at]]]])
+        yield _pairs(out)
+
+
+def _pairs(found: list) -> pa.RecordBatch:
+    pairs = np.concatenate(found).astype(np.int64) if found else np.empty((0, 2), np.int64)
+    pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
+    return pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
 
 def _members(group: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
@@ -236,9 +261,8 @@ def _branch(rows: DataFrame) -> DataFrame:
 
 
 def _within_small_nodes(members: DataFrame) -> DataFrame:
-    groups = members.groupBy("path").agg(F.collect_list(F.struct("node_id", "signature")).alias("left"))
-    groups = groups.select("left", F.lit(None).cast(groups.schema["left"].dataType).alias("right"))
-    return groups.mapInArrow(_similar_pairs, "a long, b long")
+    groups = members.groupBy("path").agg(F.collect_list(F.struct("node_id", "signature")).alias("members"))
+    return groups.select("members").mapInArrow(_similar_pairs, "a long, b long")
 
 
 def _apart(star: DataFrame, links: DataFrame) -> DataFrame:
@@ -256,7 +280,7 @@ def _apart(star: DataFrame, links: DataFrame) -> DataFrame:
     member = F.struct("node_id", "signature")
     blocks = star.groupBy("path", part.alias("block")).agg(F.collect_list(member).alias("right"))
     chunks = star.where("linked is null").groupBy("path", part.alias("chunk")).agg(F.collect_list(member).alias("left"))
-    return chunks.join(blocks, "path").select("left", "right").mapInArrow(_similar_pairs, "a long, b long").distinct()
+    return chunks.join(blocks, "path").select("left", "right").mapInArrow(_spanning_pairs, "a long, b long").distinct()
 
 
 def _confirm(docs: DataFrame, pairs: DataFrame, scratch: Scratch, name: str) -> DataFrame:

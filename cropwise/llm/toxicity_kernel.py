@@ -30,8 +30,8 @@ from cropwise.session import ship_code
 #: Labelled documents of each class that are used for training, at most.
 TRAINING_ROWS = 4000
 #: Distinct words of them that are used, at most; those found in most documents come first.
-TRAINING_WORDS = 40_000
-LANDMARKS = 400
+TRAINING_WORDS = 20_000
+LANDMARKS = 300
 DECAY = 0.6
 #: Steps from the first character to the second and from there to the third.
 STEPS = [(1, 1), (1, 2), (2, 1), (2, 2), (1, 3), (3, 1)]
