@@ -36,8 +36,8 @@ TREES = 10
 SMALL_NODE = 24
 MAX_DEPTH = 12
 #: Below this agreement with a document, another one cannot be linked to anything that is linked to it: Jaccard
-#: distances add up, so links on both sides leave an overlap of half the union at least. 4 standard deviations less than that.
-FAR = 16
+#: distances add up, so links on both sides leave an overlap of half the union at least. 3 standard deviations less than that.
+FAR = 20
 BLOCK = 1024
 MEMBER = ["path", "node_id", "size", "signature"]
 # Signature values that must agree before a pair is confirmed on full sets: 4 standard deviations
