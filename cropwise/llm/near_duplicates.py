@@ -221,9 +221,9 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
     members = _shared(first.select("node_id", F.xxhash64("tree", "value").alias("path")))
     members = members.join(classes.select("node_id", "signature"), "node_id").select(*MEMBER)
     members = scratch.save(members, "depth1")
-    pairs, stars = [], []
+    small, stars = [], []
     for depth in range(2, MAX_DEPTH + 2):
-        pairs.append(_within_small_nodes(members.where(F.col("size") <= SMALL_NODE)))
+        small.append(members.where(F.col("size") <= SMALL_NODE))
         large = members.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
@@ -235,7 +235,7 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
         stars.append(judged.where(F.col("agree") >= FAR))
         if depth <= MAX_DEPTH:
             members = scratch.save(_branch(judged.where(F.col("agree") < AGREE)), f"depth{depth}")
-    found, star = reduce(DataFrame.union, pairs), reduce(DataFrame.union, stars) if stars else None
+    found, star = _within_small_nodes(reduce(DataFrame.union, small)), reduce(DataFrame.union, stars) if stars else None
     if star is None:
         return _confirm(docs, found, scratch, "links")
     spokes = star.where((F.col("agree") >= AGREE) & (F.col("node_id") != F.col("head")))
