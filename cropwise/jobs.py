@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropwise.operators import cleaning, estimates, grouped, profiling, statistics
+from cropwise.operators import cleaning, estimates, figures, grouped, profiling, statistics
 from cropwise.schema import DEFAULT_CATEGORY, DEFAULT_COUNTRY, DEFAULT_YEAR
 from cropwise.session import scratch_path
 from cropwise.sources.tables import read_crop_records, read_exclusion_labels, read_report_requests, read_table
@@ -200,6 +200,14 @@ def subtotal_reconciliation(spark, tables_dir):
     return profiling.subtotal_reconciliation(read_crop_records(spark, tables_dir), read_table(spark, tables_dir, "area_regions"))
 
 
+def crop_figures_side_by_side(spark, tables_dir):
+    return figures.crop_figures_side_by_side(read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir))
+
+
+def implausible_production(spark, tables_dir, factor=figures.IMPLAUSIBLE_FACTOR):
+    return figures.implausible_production(read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir), factor)
+
+
 # Reports -----------------------------------------------------------------------
 
 
