@@ -10,7 +10,7 @@ base rules for very short or repetitive texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropwise.llm.native import with_values, words_of
@@ -33,20 +33,21 @@ _COVERED = "transform(array({}), r -> aggregate(r, named_struct('n', 0L, 'next',
 
 
 def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with words, n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words added.
+    """``docs`` with hashes, pairs, n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words added.
 
     n_repeat_words counts the words that lie in a five-word window found twice
     or more in the text, the first occurrence included.
     """
     body = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^ \t\n\x0B\f\r]"))
-    df = with_values(docs, words=words_of(F.col(text)), lines=lines)
-    windows = F.expr(f"if(size(words) < 5, array(), transform(sequence(1, size(words) - 4), i -> xxhash64(slice(words, i, 5))))")
-    df = with_values(df, windows=windows)
+    df = _with_grams(with_values(docs, words=words_of(F.col(text)), lines=lines))
+    # A window is two pairs and a word.
+    df = with_values(df, windows=F.expr("transform(slice(hashes, 5, size(hashes)), (h, i) -> xxhash64(pairs[i], pairs[i + 2], h))"))
     repeated = F.expr(f"if(size(array_distinct(windows)) = size(windows), 0L, {_COVERED.format(_REPEATS)})")
     return df.select(
         *[F.col(c) for c in docs.columns],
-        "words",
+        "hashes",
+        "pairs",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.char_length(body) - F.char_length(F.regexp_replace(body, r"[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
@@ -55,12 +56,10 @@ def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def _grams(buckets: int) -> Column:
-    """Bucket numbers of all words and word pairs."""
-    return F.expr(
-        f"concat(transform(words, w -> xxhash64(w) & {buckets - 1}),"
-        f" if(size(words) < 2, array(), transform(sequence(1, size(words) - 1), i -> xxhash64(slice(words, i, 2)) & {buckets - 1})))"
-    )
+def _with_grams(df: DataFrame) -> DataFrame:
+    """``df`` with the hashes of all words and of all word pairs; each word is hashed once."""
+    df = with_values(df, hashes=F.expr("transform(words, w -> xxhash64(w))"))
+    return with_values(df, pairs=F.expr("transform(slice(hashes, 2, size(hashes)), (h, i) -> xxhash64(hashes[i], h))"))
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -73,8 +72,9 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     trusted = trusted.where("doc_id is not null").select("doc_id").distinct().withColumn("good", F.lit(1))
     # A sort-merge join at every size: it spills, and splits hot keys.
     marked = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left")
-    grams = with_values(marked.select("good", words_of(F.col("text")).alias("words")), grams=_grams(buckets))
-    counts = grams.select("good", F.explode("grams").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n"), F.count("good").alias("t"))
+    grams = _with_grams(with_values(marked.select("good", "text"), words=words_of(F.col("text"))))
+    grams = grams.select("good", F.explode(F.concat("hashes", "pairs")).alias("gram"))
+    counts = grams.select("good", F.expr(f"gram & {buckets - 1}").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n"), F.count("good").alias("t"))
     counts = docs.sparkSession.range(buckets).select(F.col("id").alias("bucket")).join(counts, "bucket", "left").na.fill(0)
     total = counts.agg(
         F.array_sort(F.collect_list(F.struct("bucket", "n", "t"))).alias("all"), F.sum("n").alias("sum_n"), F.sum("t").alias("sum_t")
@@ -93,12 +93,12 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, threshold: float = THR
     an empty ``trusted`` all scores are near 0. Repeated rows get equal
     verdicts. Columns of ``docs`` that have the names of added ones are replaced.
     """
-    added = ["words", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept", "lines", "windows", "grams"]
+    added = ["words", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept", "lines", "windows", "hashes", "pairs"]
     docs = docs.drop(*added)
     weights = bucket_weights(docs, trusted, buckets)
-    df = with_values(base_counts(docs), grams=_grams(buckets))
-    df = df.withColumn("weights", weights.scalar())
-    total = F.expr("aggregate(grams, 0D, (s, g) -> s + weights[g]) / greatest(size(grams), 1)")
+    df = base_counts(docs).withColumn("weights", weights.scalar())
+    add = f"(s, g) -> s + weights[g & {buckets - 1}]"
+    total = F.expr(f"aggregate(pairs, aggregate(hashes, 0D, {add}), {add}) / greatest(size(hashes) + size(pairs), 1)")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     df = df.select("*", failed.alias("base_failed"), total.alias("score"))
-    return df.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop("words", "grams", "weights")
+    return df.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop("hashes", "pairs", "weights")
