@@ -5,9 +5,10 @@ signature. A number of independent trees then branch the classes by signature
 values: the path of a node decides which of the values its members branch on,
 so similar classes meet in some node of almost every tree. Small nodes are
 compared exhaustively. In a large node, all members are compared with one of
-them, the head. Those that resemble it are linked to it and leave the node; the
-others branch on. Members near the head's group, but not linked to the head,
-are compared with that group in blocks. Every link is confirmed on the full
+them, the head. Those that resemble it leave the node; the others branch on.
+Whatever left a node is compared in blocks with all members that can resemble
+it, unless both are linked to the head. Nodes that are still large at the last
+depth are compared in blocks as a whole. Every link is confirmed on the full
 shingle sets.
 
 Joins that move texts or signatures are always sort-merge joins, so that the
@@ -35,14 +36,13 @@ SIGNATURE = 64
 TREES = 10
 SMALL_NODE = 24
 MAX_DEPTH = 12
-#: Below this agreement with a document, another one cannot be linked to anything that is linked to it: Jaccard
-#: distances add up, so links on both sides leave an overlap of half the union at least. 3 standard deviations less than that.
-FAR = 20
 BLOCK = 1024
 MEMBER = ["path", "node_id", "size", "signature"]
 # Signature values that must agree before a pair is confirmed on full sets: 4 standard deviations
 # below what a pair at the threshold is expected to share.
 AGREE = 34
+#: Two signatures that each share AGREE values with a third have at least this many in common.
+FAR = 2 * AGREE - SIGNATURE
 
 _RANDOM = np.random.default_rng(20240229).integers(0, 2**32, size=(SIGNATURE, 2), dtype=np.uint32)
 
@@ -232,8 +232,11 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
         heads = heads.select("path", F.col("head.node_id").alias("head"), F.col("head.signature").alias("head_signature"))
         agree = F.expr("aggregate(zip_with(signature, head_signature, (x, y) -> if(x = y, 1, 0)), 0, (n, x) -> n + x)")
         judged = scratch.save(large.join(heads.hint("merge"), "path").select(*MEMBER, "head", agree.alias("agree")), f"judged{depth}")
-        stars.append(judged.where(F.col("agree") >= FAR))
-        if depth <= MAX_DEPTH:
+        if depth > MAX_DEPTH:
+            stars.append(judged.select("path", "head", "node_id", "signature", "agree", F.lit(True).alias("leaves")))
+        else:
+            near = judged.where(F.col("agree") >= FAR)
+            stars.append(near.select(F.xxhash64("head").alias("path"), "head", "node_id", "signature", "agree", (F.col("agree") >= AGREE).alias("leaves")))
             members = scratch.save(_branch(judged.where(F.col("agree") < AGREE)), f"depth{depth}")
     found, star = _within_small_nodes(reduce(DataFrame.union, small)), reduce(DataFrame.union, stars) if stars else None
     if star is None:
@@ -268,14 +271,14 @@ def _within_small_nodes(members: DataFrame) -> DataFrame:
 def _apart(star: DataFrame, links: DataFrame) -> DataFrame:
     """Pairs around the heads of large nodes that only a comparison in blocks can find.
 
-    Members with a confirmed link to the head are one group. Members that are
-    not linked to it, but not too far from it to be linked to its group, are
-    compared with the whole group.
+    Members with a confirmed link to the head are one group already. All
+    others are compared with each other and with that group, wherever one of
+    them left its node and so does not meet the rest further down.
     """
     linked = links.select(F.col("a").alias("head"), F.col("b").alias("node_id")).union(links.select("b", "a")).withColumn("linked", F.lit(True))
-    star = star.where("node_id <> head").join(linked.hint("merge"), ["head", "node_id"], "left")
-    groups = star.groupBy("path").agg(F.count("linked").alias("n"), F.count("*").alias("all")).where("n > 0 and n < all")
-    star = star.join(groups, "path")
+    star = star.where("node_id <> head").distinct().join(linked.hint("merge"), ["head", "node_id"], "left")
+    groups = star.groupBy("path").agg(F.count("linked").alias("n"), F.count("*").alias("all"), F.max("leaves").alias("left_any"))
+    star = star.join(groups.where("left_any and n < all and all > 1").hint("merge"), "path")
     part = F.expr(f"pmod(xxhash64(node_id), cast(ceil(all / {BLOCK}) as int))")
     member = F.struct("node_id", "signature")
     blocks = star.groupBy("path", part.alias("block")).agg(F.collect_list(member).alias("right"))

@@ -95,6 +95,33 @@ def test_near_duplicate_classes(spark, rows, small_node, monkeypatch):
     assert unnamed == [(False, False), (True, True)]
 
 
+def family(size, copies, family_changes, copy_changes):
+    """Texts from one template, each with words of its own, followed by near copies of the last ``copies`` of them."""
+
+    def vary(text, n):
+        found = text.split(" ")
+        for i in RANDOM.sample(range(len(found)), n):
+            found[i] = f"w{RANDOM.randrange(10**9)}"
+        return " ".join(found)
+
+    template = prose(200)
+    texts = [vary(template, family_changes) for _ in range(size)]
+    texts += [vary(text, copy_changes) for text in texts[-copies:]]
+    return [(i, text) for i, text in enumerate(texts)]
+
+
+def similar(a, b):
+    a, b = ({tuple(found[i : i + 5]) for i in range(len(found) - 4)} for found in (words(a), words(b)))
+    return 100 * len(a & b) >= 75 * len(a | b)
+
+
+def test_near_copies_among_texts_of_one_template(spark):
+    rows = family(200, 60, 6, 2)
+    got = {r.doc_id: r.component_id for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    pairs = [(i, i + 60) for i in range(140, 200) if similar(rows[i][1], rows[i + 60][1])]
+    assert len(pairs) > 50 and [(i, j) for i, j in pairs if got[i] != got[j]] == []
+
+
 def test_repeated_passages(spark, rows):
     got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(got) == len(rows)
