@@ -8,8 +8,8 @@ compared exhaustively. In a large node, all members are compared with one of
 them, the head. Those that resemble it leave the node; the others branch on.
 Whatever left a node is compared in blocks with all members that can resemble
 it, unless both are linked to the head. Nodes that are still large at the last
-depth are compared in blocks as a whole. Every link is confirmed on the full
-shingle sets.
+depth are compared in blocks as a whole. Blocks hold the full shingle sets, and
+all other links are confirmed on them.
 
 Joins that move texts or signatures are always sort-merge joins, so that the
 plan is the same at every size and Spark can split hot keys.
@@ -36,7 +36,8 @@ SIGNATURE = 64
 TREES = 10
 SMALL_NODE = 24
 MAX_DEPTH = 12
-BLOCK = 1024
+#: Members of a block, and bytes of their shingle sets.
+BLOCK, BLOCK_BYTES = 1024, 8_000_000
 MEMBER = ["path", "node_id", "size", "signature"]
 # Signature values that must agree before a pair is confirmed on full sets: 4 standard deviations
 # below what a pair at the threshold is expected to share.
@@ -138,26 +139,33 @@ def _similar_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _pairs(out)
 
 
-def _spanning_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs that connect all members of ``left`` and ``right`` which similar signatures connect.
+def _connecting_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect whatever similar sets of each group connect, apart from members that are ``linked`` already.
 
-    They form a spanning forest of greatest agreement, so at every threshold
-    it connects the same members as all similar pairs would, with fewer pairs
-    than members.
+    All sets of different parts are compared, so no link between parts is
+    missed, but there are fewer links than members.
     """
     for batch in batches:
         out = []
-        for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-            ids, signatures = (np.concatenate(parts) for parts in zip(_members(left), _members(right), strict=True))
-            best, parent, outside, at = np.full(len(ids), -1), np.zeros(len(ids), int), np.ones(len(ids), bool), 0
-            for _ in range(len(ids) - 1):
-                outside[at] = False
-                agree = np.count_nonzero(signatures == signatures[at], axis=1)
-                better = outside & (agree > best)
-                best[better], parent[better] = agree[better], at
-                at = int(np.argmax(np.where(outside, best, -2)))
-                if best[at] >= AGREE:
-                    out.append([[ids[at], ids[parent[at]]]])
+        for group in batch.column("members"):
+            rows = group.values
+            ids, linked = rows.field("node_id").to_numpy(), rows.field("linked").to_numpy(zero_copy_only=False)
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.field("members")]
+            sizes = np.array([len(x) for x in sets])
+            starts = np.cumsum(sizes) - sizes
+            names, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            part = np.where(linked, -1, np.unique(ids, return_inverse=True)[1])
+            held = np.zeros(len(names), bool)
+            # Linked members are one part, so comparing each of the others with all is enough.
+            for i in np.flatnonzero(~linked):
+                own = codes[starts[i] : starts[i] + sizes[i]]
+                held[own] = True
+                shared = np.add.reduceat(held[codes], starts, dtype=np.int64)
+                held[own] = False
+                for j in np.flatnonzero((100 * shared >= THRESHOLD_PERCENT * (sizes + sizes[i] - shared)) & (part != part[i])):
+                    if part[j] != part[i]:
+                        part[part == part[j]] = part[i]
+                        out.append([[ids[i], ids[j]]])
         yield _pairs(out)
 
 
@@ -243,8 +251,8 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
         return _confirm(docs, found, scratch, "links")
     spokes = star.where((F.col("agree") >= AGREE) & (F.col("node_id") != F.col("head")))
     links = _confirm(docs, found.union(spokes.select(F.least("head", "node_id").alias("a"), F.greatest("head", "node_id").alias("b"))), scratch, "links")
-    rest = scratch.save(_apart(star, links), "apart")
-    return links if rest.isEmpty() else links.union(_confirm(docs, rest, scratch, "rest"))
+    apart = scratch.save(_apart(star, links), "apart")
+    return links if apart.isEmpty() else links.union(scratch.save(_compared_in_blocks(docs, apart, scratch), "rest"))
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -269,7 +277,7 @@ def _within_small_nodes(members: DataFrame) -> DataFrame:
 
 
 def _apart(star: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs around the heads of large nodes that only a comparison in blocks can find.
+    """Members around the heads of large nodes that only a comparison in blocks can connect: path, node_id and linked.
 
     Members with a confirmed link to the head are one group already. All
     others are compared with each other and with that group, wherever one of
@@ -279,18 +287,32 @@ def _apart(star: DataFrame, links: DataFrame) -> DataFrame:
     star = star.where("node_id <> head").distinct().join(linked.hint("merge"), ["head", "node_id"], "left")
     groups = star.groupBy("path").agg(F.count("linked").alias("n"), F.count("*").alias("all"), F.max("leaves").alias("left_any"))
     star = star.join(groups.where("left_any and n < all and all > 1").hint("merge"), "path")
-    part = F.expr(f"pmod(xxhash64(node_id), cast(ceil(all / {BLOCK}) as int))")
-    member = F.struct("node_id", "signature")
-    blocks = star.groupBy("path", part.alias("block")).agg(F.collect_list(member).alias("right"))
-    chunks = star.where("linked is null").groupBy("path", part.alias("chunk")).agg(F.collect_list(member).alias("left"))
-    return chunks.join(blocks, "path").select("left", "right").mapInArrow(_spanning_pairs, "a long, b long").distinct()
+    return star.select("path", "node_id", F.col("linked").isNotNull().alias("linked"))
+
+
+def _compared_in_blocks(docs: DataFrame, apart: DataFrame, scratch: Scratch) -> DataFrame:
+    """Links within each path's members; every two blocks of them meet in one group."""
+    sets = _full_sets(docs, apart.select(F.col("node_id").alias("doc_id")).distinct(), scratch, "apart").where("length(members) > 0")
+    rows = apart.join(sets.withColumnRenamed("doc_id", "node_id").hint("merge"), "node_id")
+    sizes = apart.join(sets.select(F.col("doc_id").alias("node_id"), F.length("members").alias("bytes")).hint("merge"), "node_id").groupBy("path")
+    sizes = sizes.agg(F.expr(f"cast(ceil(greatest(count(*) / {BLOCK}, sum(bytes) / {BLOCK_BYTES})) as int)").alias("blocks"))
+    rows = rows.join(sizes.hint("merge"), "path").withColumn("block", F.expr("cast(pmod(xxhash64(node_id), blocks) as int)"))
+    others = "filter(sequence(0, blocks - 1), x -> x <> block)"
+    meets = F.expr(f"if(blocks = 1, array(struct(0 AS i, 0 AS j)), transform({others}, x -> struct(least(x, block) AS i, greatest(x, block) AS j)))")
+    groups = rows.select("path", F.explode(meets).alias("pair"), F.struct("node_id", "linked", "members").alias("member"))
+    groups = groups.groupBy("path", "pair").agg(F.collect_list("member").alias("members"))
+    return groups.select("members").mapInArrow(_connecting_links, "a long, b long")
+
+
+def _full_sets(docs: DataFrame, wanted: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    return scratch.save(docs.join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, members binary"), f"{name}-sets")
 
 
 def _confirm(docs: DataFrame, pairs: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """Those of ``pairs`` (a < b) whose full shingle sets overlap enough."""
     pairs = scratch.save(pairs.distinct(), f"{name}-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = scratch.save(docs.join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, members binary"), f"{name}-sets")
+    sets = _full_sets(docs, wanted, scratch, name)
     side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("members").alias(f"members_{x}"))
     links = pairs.join(side("a").hint("merge"), "a").join(side("b").hint("merge"), "b").mapInArrow(_confirmed, "a long, b long")
     links = scratch.save(links, name)

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from cropwise.llm import near_duplicates
@@ -122,6 +123,20 @@ def test_near_copies_among_texts_of_one_template(spark):
     assert len(pairs) > 50 and [(i, j) for i, j in pairs if got[i] != got[j]] == []
 
 
+def test_blocks_connect_all_similar_texts():
+    # Near copies are hardly more alike than the other texts of their template.
+    rows = family(400, 200, 3, 5)
+    sets = near_duplicates._sets([pa.record_batch({"doc_id": [i for i, _ in rows], "text": [text for _, text in rows]})])
+    members = [{"node_id": r["doc_id"], "linked": False, "members": r["members"]} for batch in sets for r in batch.to_pylist()]
+    part = {i: i for i, _ in rows}
+    for batch in near_duplicates._connecting_links([pa.record_batch({"members": [members]})]):
+        for a, b in batch.to_pandas().itertuples(index=False):
+            old, new = part[a], part[b]
+            part = {i: new if p == old else p for i, p in part.items()}
+    pairs = [(i, i + 200) for i in range(200, 400) if similar(rows[i][1], rows[i + 200][1])]
+    assert len(pairs) > 50 and [(i, j) for i, j in pairs if part[i] != part[j]] == []
+
+
 def test_repeated_passages(spark, rows):
     got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(got) == len(rows)
