@@ -39,6 +39,32 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("BSL-1.0", "Boost Software License - Version 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "under the Apache License 2.0"),
+    ("Apache-2.0", "under the Apache 2.0 license"),
+    ("CC0-1.0", "CC0 1.0 Universal (CC0 1.0)"),
+    ("CC0-1.0", "Creative Commons Zero v1.0 Universal"),
+]
+# Names that a version follows. They are short enough that another version, or another licence of the family, falls below MIN_CONTAINMENT.
+NOTICES += [
+    (f"{family}-{version}.0", f"GNU {name} Public License {written}{version}")
+    for family, name, versions in [("GPL", "General", "23"), ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3")]
+    for version in versions
+    for written in ("version ", "v")
+]
+NOTICES += [("LGPL-2.1", f"GNU Lesser General Public License {written}2.1") for written in ("version ", "v")]
+# Names too short to stand alone, with the words that usually lead to them.
+NOTICES += [
+    (license_id, f"{verb} under the {name} license")
+    for verb in ("licensed", "released", "distributed", "available", "published", "provided")
+    for license_id, name in [("MIT", "MIT"), ("ISC", "ISC"), ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-3-Clause", "BSD 3-Clause")]
 ]
 
 

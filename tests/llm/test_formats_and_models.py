@@ -150,3 +150,21 @@ def test_license_notices(spark):
     assert {(i, license_id) for i, _, license_id in texts if license_id} <= found
     assert not {i for i, _ in found} & {90, 91, 92, 93}
     assert find_license_notices(docs, notices.limit(0)).count() == 0
+
+
+def test_usual_wordings_of_licenses(spark):
+    texts = [
+        ("MIT", "This project is licensed under the MIT License"),
+        ("GPL-3.0", "Licensed under the GNU General Public License, version 3"),
+        ("GPL-2.0", "You may use it under the GNU General Public License v2"),
+        ("Apache-2.0", "Licensed under the Apache License 2.0"),
+        ("LGPL-3.0", "covered by the GNU Lesser General Public License version 3"),
+        ("LGPL-2.1", "covered by the GNU Lesser General Public License v2.1"),
+        ("AGPL-3.0", "covered by the GNU Affero General Public License, version 3"),
+        ("ISC", "The code is available under the ISC license"),
+        ("BSD-2-Clause", "Distributed under the BSD 2-Clause License"),
+        ("BSD-3-Clause", "Distributed under the BSD 3-Clause License"),
+    ]
+    docs = spark.createDataFrame([(i, f"Some words before. {text}. And some after it.") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = find_license_notices(docs, spark.createDataFrame(NOTICES, "license_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license_id) for r in found) == [(i, license_id) for i, (license_id, _) in enumerate(texts)]
