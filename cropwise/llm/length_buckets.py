@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cropwise.llm.encoding import ship_tokenizer, shipped_encoder
 from cropwise.llm.scratch import Scratch
+from cropwise.llm.token_records import END_ID
 from cropwise.llm.words import text_chunks
 from cropwise.session import ship_code
 
@@ -26,6 +27,7 @@ BUCKETS = 12
 BATCH_TOKENS = 65_536
 #: Sequences that are batched together. Larger buckets are dealt over several such groups.
 GROUP_ROWS = 4096
+SEQUENCE_SCHEMA = "doc_id long, part int, first_token long, n_tokens int, ids array<int>"
 
 
 def bucket_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -59,22 +61,25 @@ def bucket_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> lis
 
 
 def token_sequences(docs: DataFrame, tokenizer: str, max_length: int = MAX_LENGTH) -> DataFrame:
-    """(doc_id, part, first_token, n_tokens) of each text's sequences; every text ends with an end id, so it has one at least."""
+    """(doc_id, part, first_token, n_tokens, ids) of each text's sequences; every text ends with an end id, so it has one at least."""
     ship_code(docs.sparkSession)
     name = ship_tokenizer(docs.sparkSession, tokenizer)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            sizes = np.diff(shipped_encoder(name).encode(batch.column("text"))[1]) + 1
+            ids, edges = shipped_encoder(name).encode(batch.column("text"))
+            ids, sizes = np.insert(ids, edges[1:], END_ID).astype(np.int32), np.diff(edges) + 1
             parts = -(-sizes // max_length)
             row = np.repeat(np.arange(len(sizes)), parts)
             part = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
             count = np.minimum(sizes[row] - part * max_length, max_length)
             doc_id = batch.column("doc_id").take(pa.array(row))
-            yield pa.record_batch([doc_id, pa.array(part.astype(np.int32)), pa.array(part * max_length), pa.array(count.astype(np.int32))], ["doc_id", "part", "first_token", "n_tokens"])
+            ids = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(count))).astype(np.int32)), pa.array(ids))
+            columns = [doc_id, pa.array(part.astype(np.int32)), pa.array(part * max_length), pa.array(count.astype(np.int32)), ids]
+            yield pa.record_batch(columns, ["doc_id", "part", "first_token", "n_tokens", "ids"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(measure, "doc_id long, part int, first_token long, n_tokens int")
+    return texts.mapInArrow(measure, SEQUENCE_SCHEMA)
 
 
 def pack_batches(
@@ -82,8 +87,8 @@ def pack_batches(
 ) -> DataFrame:
     """One row per sequence with its place in a batch.
 
-    Columns: doc_id, part, first_token, n_tokens, bucket_length (what the
-    sequence is padded to), batch_id and slot (its row in the batch). A batch
+    Columns: doc_id, part, first_token, n_tokens, ids (the tokens, without
+    padding), bucket_length (what the sequence is padded to), batch_id and slot (its row in the batch). A batch
     holds at most ``batch_tokens`` tokens with padding, or one sequence if that
     alone is longer. A null or empty text gives one sequence with the end id
     only. Repeated rows are packed as often as they occur.
@@ -93,7 +98,7 @@ def pack_batches(
     histogram = sorted(tuple(r) for r in sequences.groupBy("n_tokens").count().collect())
     if not histogram:
         empty = "bucket_length int, batch_id string, slot int"
-        return docs.sparkSession.createDataFrame([], "doc_id long, part int, first_token long, n_tokens int, " + empty)
+        return docs.sparkSession.createDataFrame([], f"{SEQUENCE_SCHEMA}, {empty}")
     lengths, counts = np.array(histogram).T
     bounds = bucket_lengths(lengths, counts, buckets)
     groups = [int(-(-counts[(lengths <= b) & (lengths > a)].sum() // GROUP_ROWS)) for a, b in zip([0, *bounds], bounds, strict=False)]
@@ -109,6 +114,7 @@ def pack_batches(
         "part",
         "first_token",
         "n_tokens",
+        "ids",
         "bucket_length",
         F.expr("concat_ws('-', bucket_length, group_no, place div rows)").alias("batch_id"),
         F.expr("cast(place % rows as int)").alias("slot"),

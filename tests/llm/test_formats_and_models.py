@@ -81,6 +81,8 @@ def test_batches_hold_every_token_within_the_budget(spark, tokenizer):
     sizes = {i: len(plain_ids(tokenizer, t)) + 1 for i, t in enumerate(texts)}
     assert sum(r.n_tokens for r in rows) == sum(sizes.values()) + sizes[3]
     assert len({(r.batch_id, r.slot) for r in rows}) == len(rows)
+    for r in rows:
+        assert r.ids == [*plain_ids(tokenizer, texts[r.doc_id]), 2][r.first_token : r.first_token + r.n_tokens]
     for _, batch in itertools.groupby(sorted(rows, key=lambda r: r.batch_id), key=lambda r: r.batch_id):
         batch = list(batch)
         assert len({r.bucket_length for r in batch}) == 1 and sum(r.bucket_length for r in batch) <= 1024
