@@ -21,8 +21,10 @@ from cropwise.llm.words import Words, text_chunks, window_hashes
 from cropwise.session import ship_code
 
 WINDOW_WORDS = 8
-#: Words of a window that must not be placeholders.
+#: Words of a window that must not be placeholders; windows with fewer are only found as written.
 MIN_LITERALS = 4
+#: Words that may be inserted or dropped in one place without ending an alignment.
+MAX_STEP = 8
 #: Share of an item's words that must be found in one alignment.
 MIN_COVERAGE = 0.5
 #: Size of the table that spares most windows of documents the join.
@@ -92,7 +94,9 @@ def _hits(batches: Iterable[pa.RecordBatch], bits: np.ndarray | None = None) ->
         text = np.repeat(np.arange(batch.num_rows), np.diff(words.first))[: len(windows)]
         literals = np.concatenate(([0], np.cumsum(~words.slots)))
         n = np.arange(len(windows))
-        use = (n + WINDOW_WORDS <= words.first[text + 1]) & (literals[n + WINDOW_WORDS] - literals[n] >= MIN_LITERALS)
+        few = literals[n + WINDOW_WORDS] - literals[n] < MIN_LITERALS
+        windows = np.where(few, window_hashes(words.values, WINDOW_WORDS), windows)
+        use = n + WINDOW_WORDS <= words.first[text + 1]
         if bits is not None:
             bit = windows % np.uint64(FILTER_BITS)
             use &= (bits[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -145,6 +149,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_coverage: float
         F.array_sort(F.collect_set(F.when(F.size("slots") == 0, F.col("item_at")))).alias("plain_at"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("pairs"),
     )
+    # Inserted and dropped words move the rest of an item, so neighbouring shifts are also judged together.
+    shifts = "PARTITION BY doc_id, item_id ORDER BY shift"
+    aligned = aligned.withColumn("step", F.expr(f"if(shift - lag(shift) OVER ({shifts}) > {MAX_STEP}, 1, 0)")).withColumn("run", F.expr(f"sum(step) OVER ({shifts})"))
+    aligned = aligned.groupBy("doc_id", "item_id", "run").agg(F.collect_list(F.struct("at", "plain_at", "pairs")).alias("each"))
+    joined = ", ".join(f"array_sort(array_distinct(flatten(each.{x}))) AS {x}" for x in ("at", "plain_at", "pairs"))
+    aligned = aligned.select("doc_id", "item_id", F.explode(F.expr(f"concat(each, array(struct({joined})))")).alias("found")).select("doc_id", "item_id", "found.*")
     covered = "aggregate({}, named_struct('n', 0L, 'next', 0), (a, i) -> named_struct('n', a.n + i + %d - greatest(i, a.next), 'next', i + %d)).n" % (WINDOW_WORDS, WINDOW_WORDS)
     consistent = F.expr("size(array_distinct(transform(pairs, p -> p.item_slots))) = size(pairs)")
     words = F.when(consistent, F.expr(covered.format("at"))).otherwise(F.expr(covered.format("plain_at")))

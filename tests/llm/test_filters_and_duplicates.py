@@ -165,3 +165,11 @@ def test_reparameterised_questions_are_found_and_inconsistent_ones_are_not(spark
     items = spark.createDataFrame([(7, texts[0]), (7, texts[0]), (8, None), (9, "too short"), (None, texts[0])], "item_id long, text string")
     got = sorted((r.doc_id, r.item_id, r.coverage, r.changed_slots) for r in benchmark_matches(docs, items).collect())
     assert got == [(0, 7, 1.0, 0), (1, 7, 1.0, 3)]
+
+
+def test_items_with_inserted_words_and_items_of_numbers_are_found(spark):
+    item, numbers = words(prose(48)), " ".join(str(n * n) for n in range(20, 40))
+    texts = [" ".join([*item[:16], "well", *item[16:32], "then", *item[32:]]), "Add up " + numbers, "Add up " + " ".join(map(str, range(20)))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item)), (8, numbers)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in benchmark_matches(docs, items).collect()) == [(0, 7, 1.0), (1, 8, 1.0)]
