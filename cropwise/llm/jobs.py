@@ -14,21 +14,23 @@ from cropwise.llm.near_duplicates import near_duplicate_classes
 from cropwise.llm.page_text import extract_main_text
 from cropwise.llm.quality_ratio import quality_verdicts
 from cropwise.llm.repeated_passages import remove_repeated_passages
+from cropwise.llm.token_alignment import align_tokens
 from cropwise.llm.token_records import read_token_records, write_token_records
 from cropwise.llm.toxicity_kernel import score_toxicity, train_toxicity
 from cropwise.llm.warc_bundles import read_bundles, write_bundles
 from cropwise.session import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The byte-level tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
+    """The tokenizer file in ``folder``, by default the byte-level one in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,3 +93,9 @@ def documents_with_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that documents state."""
     notices = spark.createDataFrame(NOTICES, "license_id string, text string")
     return find_license_notices(table(spark, tables_dir, "documents"), notices)
+
+
+def documents_in_two_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level tokens and the pieces of every document overlap."""
+    docs = table(spark, tables_dir, "documents")
+    return align_tokens(docs, tokenizer_path(), tokenizer_path(file=PIECE_FILE))[0]

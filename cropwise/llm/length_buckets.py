@@ -60,23 +60,28 @@ def bucket_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> lis
     return sorted(set(chosen))
 
 
+def _sequences(doc_ids: pa.Array, ids: np.ndarray, edges: np.ndarray, max_length: int) -> pa.RecordBatch:
+    """The tokens of each text and an end id, cut into parts of at most ``max_length``."""
+    ids, sizes = np.insert(ids, edges[1:], END_ID).astype(np.int32), np.diff(edges) + 1
+    parts = -(-sizes // max_length)
+    row = np.repeat(np.arange(len(sizes)), parts)
+    part = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
+    count = np.minimum(sizes[row] - part * max_length, max_length)
+    ids = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(count))).astype(np.int32)), pa.array(ids))
+    columns = [doc_ids.take(pa.array(row)), pa.array(part.astype(np.int32)), pa.array(part * max_length), pa.array(count.astype(np.int32)), ids]
+    return pa.record_batch(columns, ["doc_id", "part", "first_token", "n_tokens", "ids"])
+
+
 def token_sequences(docs: DataFrame, tokenizer: str, max_length: int = MAX_LENGTH) -> DataFrame:
     """(doc_id, part, first_token, n_tokens, ids) of each text's sequences; every text ends with an end id, so it has one at least."""
     ship_code(docs.sparkSession)
     name = ship_tokenizer(docs.sparkSession, tokenizer)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
-            ids, edges = shipped_encoder(name).encode(batch.column("text"))
-            ids, sizes = np.insert(ids, edges[1:], END_ID).astype(np.int32), np.diff(edges) + 1
-            parts = -(-sizes // max_length)
-            row = np.repeat(np.arange(len(sizes)), parts)
-            part = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
-            count = np.minimum(sizes[row] - part * max_length, max_length)
-            doc_id = batch.column("doc_id").take(pa.array(row))
-            ids = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(count))).astype(np.int32)), pa.array(ids))
-            columns = [doc_id, pa.array(part.astype(np.int32)), pa.array(part * max_length), pa.array(count.astype(np.int32)), ids]
-            yield pa.record_batch(columns, ["doc_id", "part", "first_token", "n_tokens", "ids"])
+        with shipped_encoder(name) as encoder:
+            for batch in text_chunks(batches):
+                ids, edges = encoder.encode(batch.column("text"))
+                yield _sequences(batch.column("doc_id"), ids, edges, max_length)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(measure, SEQUENCE_SCHEMA)

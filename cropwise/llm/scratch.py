@@ -26,3 +26,12 @@ class Scratch:
     def drop(self, name: str) -> None:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def one_per_task(files: DataFrame) -> DataFrame:
+    """Deal out a table of files so that each is read by a task of its own.
+
+    The rows are small, and adaptive execution would merge them into one
+    partition unless their number is given.
+    """
+    return files.repartition(max(1, files.count()))

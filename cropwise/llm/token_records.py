@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropwise.llm.encoding import ship_tokenizer, shipped_encoder
+from cropwise.llm.scratch import one_per_task
 from cropwise.llm.words import text_chunks
 from cropwise.session import ship_code
 from cropwise.sources.report_files import filesystem
@@ -85,22 +86,23 @@ def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int
         part, file_no, out, file = TaskContext.get().partitionId(), -1, None, ""
         fs, folder = filesystem(f"{path}/records")
         fs.create_dir(folder, recursive=True)
-        for batch in text_chunks(batches):
-            ids, edges = shipped_encoder(name).encode(batch.column("text"))
-            rows = []
-            for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
-                if out is None or out.tell() >= file_bytes:
-                    if out is not None:
-                        out.close()
-                    file_no, file = file_no + 1, f"part-{part:06d}-{file_no + 1:04d}-{uuid.uuid4().hex}.tokens"
-                    out = fs.open_output_stream(f"{folder}/{file}", compression=None, buffer_size=1 << 20)
-                own = np.append(ids[edges[i] : edges[i + 1]], np.uint32(end_id))
-                record, at = frame(doc_id, own), out.tell()
-                out.write(record)
-                rows.append((part, file_no, file, doc_id, at, len(record), len(own)))
-            names = ["part", "file_no", "file", "doc_id", "offset", "record_bytes", "n_tokens"]
-            types = [pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+        with shipped_encoder(name) as encoder:
+            for batch in text_chunks(batches):
+                ids, edges = encoder.encode(batch.column("text"))
+                rows = []
+                for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
+                    if out is None or out.tell() >= file_bytes:
+                        if out is not None:
+                            out.close()
+                        file_no, file = file_no + 1, f"part-{part:06d}-{file_no + 1:04d}-{uuid.uuid4().hex}.tokens"
+                        out = fs.open_output_stream(f"{folder}/{file}", compression=None, buffer_size=1 << 20)
+                    own = np.append(ids[edges[i] : edges[i + 1]], np.uint32(end_id))
+                    record, at = frame(doc_id, own), out.tell()
+                    out.write(record)
+                    rows.append((part, file_no, file, doc_id, at, len(record), len(own)))
+                names = ["part", "file_no", "file", "doc_id", "offset", "record_bytes", "n_tokens"]
+                types = [pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
         if out is not None:
             out.close()
 
@@ -134,8 +136,8 @@ def read_token_records(spark: SparkSession, path: str) -> DataFrame:
                 types = [pa.int32(), pa.int32(), *[pa.int64()] * 4]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    records = files.select("part", "file_no", "file").repartition("part", "file_no").mapInArrow(read, RECORD_SCHEMA)
+    records = one_per_task(files.select("part", "file_no", "file")).mapInArrow(read, RECORD_SCHEMA)
     # One row per file of 128 MB, so this running sum stays small.
     before = F.expr("coalesce(sum(tokens) OVER (ORDER BY part, file_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)")
     starts = files.select("part", "file_no", before.alias("before"))
-    return records.join(starts, ["part", "file_no"]).select("doc_id", (F.col("before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids_crc32")
+    return records.join(F.broadcast(starts), ["part", "file_no"]).select("doc_id", (F.col("before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids_crc32")

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropwise.llm.scratch import Scratch
+from cropwise.llm.scratch import Scratch, one_per_task
 from cropwise.llm.words import text_chunks
 from cropwise.session import ship_code
 from cropwise.sources.report_files import filesystem
@@ -194,7 +194,7 @@ def read_bundles(spark: SparkSession, path: str) -> DataFrame:
                     stream.seek(start)
                     yield _summaries(zstandard.ZstdDecompressor().decompress(stream.read(size)))
 
-    return files.repartition("file").mapInArrow(read, RECORD_SCHEMA)
+    return one_per_task(files).mapInArrow(read, RECORD_SCHEMA)
 
 
 def _summaries(frame: bytes) -> pa.RecordBatch:

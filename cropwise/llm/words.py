@@ -92,6 +92,22 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def joined(self, keep: np.ndarray) -> pa.Array:
+        """The words of each text for which ``keep`` is true, joined by single spaces."""
+        own = np.flatnonzero(keep)
+        text = np.searchsorted(self.first, own, side="right") - 1
+        change = np.zeros(len(self.data) + 1, np.int8)
+        change[self.starts[own]] += 1
+        change[self.ends[own]] -= 1
+        inside = np.cumsum(change[:-1], dtype=np.int8).view(bool)
+        # The first byte after a word becomes its space, unless no kept word of the text follows.
+        spaces = self.ends[own[:-1][text[1:] == text[:-1]]]
+        inside[spaces] = True
+        data = self.data.copy()
+        data[spaces] = 32
+        ends = np.concatenate(([0], np.cumsum(inside)))[self.offsets]
+        return pa.LargeStringArray.from_buffers(len(self.offsets) - 1, pa.py_buffer(ends), pa.py_buffer(data[inside])).cast(pa.string())
+
     def hashes(self, lower: bool = False) -> np.ndarray:
         """A 64-bit hash of each word; ``lower`` reads A-Z as a-z."""
         values, out, i = _byte_values(lower), np.empty(len(self), np.uint64), 0

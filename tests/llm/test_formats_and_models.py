@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cropwise.llm.encoding import encoder
 from cropwise.llm.length_buckets import bucket_lengths, pack_batches
@@ -170,3 +171,13 @@ def test_usual_wordings_of_licenses(spark):
     docs = spark.createDataFrame([(i, f"Some words before. {text}. And some after it.") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
     found = find_license_notices(docs, spark.createDataFrame(NOTICES, "license_id string, text string")).collect()
     assert sorted((r.doc_id, r.license_id) for r in found) == [(i, license_id) for i, (license_id, _) in enumerate(texts)]
+
+
+def test_files_are_read_by_several_tasks(spark, tokenizer, tmp_path):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(200)], "doc_id long, text string")
+    write_token_records(docs, str(tmp_path / "t"), tokenizer, file_bytes=100)
+    records = read_token_records(spark, str(tmp_path / "t"))
+    assert records.select(F.spark_partition_id()).distinct().count() > 4
+    pages = spark.createDataFrame([(i, None, f"<p>page {i}</p>") for i in range(200)], "page_id long, url string, html string")
+    write_bundles(pages, str(tmp_path / "w"), frame_bytes=200, file_bytes=300)
+    assert read_bundles(spark, str(tmp_path / "w")).select(F.spark_partition_id()).distinct().count() > 4
