@@ -72,20 +72,24 @@ def signatures(column: pa.Array) -> np.ndarray:
     return (mix(out.astype(np.uint64), 43) >> np.uint64(48)).astype(">u2")
 
 
-def with_fingerprint(df: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """``df`` with the fingerprint of column ``text`` as a column of hexadecimal digits, four for each value.
+def with_fingerprints(df: DataFrame, columns: dict[str, str], keep_texts: bool = True) -> DataFrame:
+    """``df`` with fingerprints of its text columns, given as ``{text column: name of its fingerprint}``.
 
-    Null counts as an empty text. A column that has that name already is replaced.
+    A fingerprint is written in hexadecimal digits, four for each value. Null
+    counts as an empty text. Columns that have those names already are
+    replaced. Without ``keep_texts`` the text columns are left out.
     """
     ship_code(df.sparkSession)
-    df = df.drop(name)
+    df = df.drop(*columns.values())
+    kept = [c for c in df.columns if keep_texts or c not in columns]
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, text):
-            digits = [row.tobytes().hex() for row in signatures(batch.column(text))]
-            yield pa.record_batch([*batch.columns, pa.array(digits, pa.string())], [*batch.schema.names, name])
+        for batch in text_chunks(batches, next(iter(columns))):
+            digits = [pa.array([row.tobytes().hex() for row in signatures(batch.column(text))], pa.string()) for text in columns]
+            yield pa.record_batch([*[batch.column(c) for c in kept], *digits], [*kept, *columns.values()])
 
-    return df.mapInArrow(add, StructType([*df.schema.fields, StructField(name, StringType())]))
+    added = [StructField(name, StringType()) for name in columns.values()]
+    return df.mapInArrow(add, StructType([*[df.schema[c] for c in kept], *added]))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -109,7 +113,7 @@ def alike_documents(docs: DataFrame, probes: DataFrame, similarity: float = SIMI
     sides = []
     for side, name in ((docs, "documents"), (probes, "probes")):
         texts = side.where("doc_id is not null and text <> ''").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        sides.append(scratch.save(with_fingerprint(texts), name))
+        sides.append(scratch.save(with_fingerprints(texts, {"text": "fingerprint"}), name))
     band = F.expr(f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, substr(fingerprint, 1 + i * {4 * BAND_VALUES}, {4 * BAND_VALUES})))")
     of_docs, of_probes = [side.select("doc_id", F.explode(band).alias("band")) for side in sides]
     first = scratch.save(of_probes.groupBy("band").agg(F.min("doc_id").alias("probe_id")), "first")

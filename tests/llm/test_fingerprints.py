@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cropwise.llm.fingerprints import alike_documents, likeness, signatures, with_fingerprint
+from cropwise.llm.fingerprints import alike_documents, likeness, signatures, with_fingerprints
 
 
 def byte_shingles(text):
@@ -27,7 +27,7 @@ def test_likeness_estimates_jaccard(spark):
         text = prose(rng, rng.randint(2, 300))
         at = rng.randint(0, len(text))
         rows.append((i, text, text[:at] + prose(rng, rng.randint(1, 100))))
-    df = with_fingerprint(with_fingerprint(spark.createDataFrame(rows, "doc_id long, text string, other string")), "other", "b")
+    df = with_fingerprints(spark.createDataFrame(rows, "doc_id long, text string, other string"), {"text": "fingerprint", "other": "b"})
     errors = [r["l"] - jaccard(r["text"], r["other"]) for r in df.withColumn("l", likeness(F.col("fingerprint"), F.col("b"))).collect()]
     assert abs(sum(errors) / len(errors)) < 0.02
     assert sum(e * e for e in errors) / len(errors) < 0.05**2
@@ -43,9 +43,9 @@ def test_equal_texts_have_equal_fingerprints_in_any_batch():
 
 def test_odd_rows_keep_their_columns(spark):
     rows = [(None, None, "old"), (1, "", None), (1, "", None)]
-    df = with_fingerprint(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string"))
+    df = with_fingerprints(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string"), {"text": "fingerprint"})
     assert {r["fingerprint"] for r in df.collect()} == {signatures(pa.array([""]))[0].tobytes().hex()} and df.count() == 3
-    assert with_fingerprint(df.limit(0)).collect() == []
+    assert with_fingerprints(df.limit(0), {"text": "fingerprint"}, keep_texts=False).columns == ["doc_id", "fingerprint"]
 
 
 def test_documents_like_probes_are_found(spark):
