@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cropwise.llm.scratch import Scratch
 from cropwise.llm.words import Words, mix, text_chunks, window_hashes
@@ -140,9 +141,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     key = [F.col("doc_id").eqNullSafe(F.col("span_doc")), F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("span_key")]
     spans = spans.select(F.col("doc_id").alias("span_doc"), F.col("text_key").alias("span_key"), "spans")
     joined = docs.join(spans.hint("merge"), key[0] & key[1], "left").select(F.struct(*docs.columns).alias("row"), "text", "spans")
-    row_type = joined.schema["row"].dataType.simpleString()
+    added = StructType.fromDDL("n_words long, n_removed long, kept_text string")
     joined = joined.select("row", F.col("text").cast("string"), "spans")
-    cut = joined.mapInArrow(_without_spans, f"row {row_type}, n_words long, n_removed long, kept_text string")
+    cut = joined.mapInArrow(_without_spans, StructType([joined.schema["row"], *added.fields]))
     return cut.select("row.*", "n_words", "n_removed", "kept_text")
 
 
