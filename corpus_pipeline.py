@@ -19,29 +19,40 @@ from cropwise.llm.repeated_passages import remove_repeated_passages
 from cropwise.llm.scratch import Scratch
 
 
+def packed_columns(docs: DataFrame) -> DataFrame:
+    """doc_id and text, and all other columns in one, so that their names clash with none that a stage adds."""
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias(""), *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def unpacked_columns(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that ``packed_columns`` packed, in their order."""
+    return docs.select(*[F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in columns])
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     trusted = table(spark, tables_dir, "labels").where("quality = 1")
-    return quality_verdicts(docs, trusted).where("kept").select(docs.columns)
+    return unpacked_columns(quality_verdicts(packed_columns(docs), trusted).where("kept"), docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and rows without doc_id."""
-    dropped = near_duplicate_classes(docs).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicate_classes(docs.select("doc_id", "text")).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that occur in several places; texts without any stay as they are."""
-    cut = remove_repeated_passages(docs).withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
+    """Cut passages that occur in several places; texts without any stay as they are. A column n_chars follows the text."""
+    cut = remove_repeated_passages(packed_columns(docs))
+    cut = unpacked_columns(cut.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))), docs.columns)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    return cut
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
-    found = benchmark_matches(docs, table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
+    found = benchmark_matches(docs.select("doc_id", "text"), table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
