@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from cropwise.operators import cleaning, estimates, figures, grouped, profiling, statistics
 from cropwise.schema import DEFAULT_CATEGORY, DEFAULT_COUNTRY, DEFAULT_YEAR
 from cropwise.session import scratch_path
+from cropwise.sources.sinks import write_table_once
 from cropwise.sources.tables import read_crop_records, read_exclusion_labels, read_report_requests, read_table
 
 
-def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_typed(read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir))
+def _typed(spark: SparkSession, tables_dir: str, year: int | str | None = None) -> DataFrame:
+    """Typed cleaned rows, of one year or of all."""
+    records = read_crop_records(spark, tables_dir)
+    if year is not None:
+        records = cleaning.stored_in_year(records, statistics.year_argument(year))
+    return cleaning.clean_typed(records, read_exclusion_labels(spark, tables_dir))
 
 
 def _untyped(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,12 +33,20 @@ def _untyped(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Loaders ---------------------------------------------------------------------
 
 
-def crop_clean_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _typed(spark, tables_dir)
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table once and read it from there."""
+    write_table_once(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def crop_clean_untyped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _untyped(spark, tables_dir)
+def crop_clean_typed(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the typed cleaned rows to ``path``, by default in the session's scratch folder, and return that table."""
+    return _stored(_typed(spark, tables_dir), path or scratch_path(spark, "cleaned-typed"))
+
+
+def crop_clean_untyped(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the untyped cleaned rows to ``path``, by default in the session's scratch folder, and return that table."""
+    return _stored(_untyped(spark, tables_dir), path or scratch_path(spark, "cleaned-untyped"))
 
 
 def exclude_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +57,7 @@ def exclude_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def total_production(spark, tables_dir, category=DEFAULT_CATEGORY, year=DEFAULT_YEAR):
-    return statistics.total_production(_typed(spark, tables_dir), category, year)
+    return statistics.total_production(_typed(spark, tables_dir, year), category, year)
 
 
 def production_stats(spark, tables_dir, category=DEFAULT_CATEGORY, country=DEFAULT_COUNTRY):
@@ -52,7 +65,7 @@ def production_stats(spark, tables_dir, category=DEFAULT_CATEGORY, country=DEFAU
 
 
 def rank_producers(spark, tables_dir, category=DEFAULT_CATEGORY, year=DEFAULT_YEAR):
-    return statistics.rank_producers(_typed(spark, tables_dir), category, year)
+    return statistics.rank_producers(_typed(spark, tables_dir, year), category, year)
 
 
 def rank_years(spark, tables_dir, category=DEFAULT_CATEGORY, country=DEFAULT_COUNTRY):
@@ -60,7 +73,7 @@ def rank_years(spark, tables_dir, category=DEFAULT_CATEGORY, country=DEFAULT_COU
 
 
 def top_producers(spark, tables_dir, category=DEFAULT_CATEGORY, year=DEFAULT_YEAR):
-    return statistics.top_producers(_typed(spark, tables_dir), category, year)
+    return statistics.top_producers(_typed(spark, tables_dir, year), category, year)
 
 
 def top_year(spark, tables_dir, category=DEFAULT_CATEGORY, country=DEFAULT_COUNTRY):
@@ -144,6 +157,15 @@ def production_growth_by_decade(spark, tables_dir):
     return grouped.production_growth_by_decade(_typed(spark, tables_dir))
 
 
+def statistics_export_tsv(spark, tables_dir, folder=None):
+    """Export the statistics of every crop, area and year to ``folder``, by default a scratch folder, and return its data lines."""
+    from cropwise.plans import statistics_export
+
+    folder = folder or scratch_path(spark, "statistics")
+    statistics_export.export_statistics(_typed(spark, tables_dir), folder)
+    return statistics_export.read_statistics(spark, folder)
+
+
 # Profiles of the crop table ----------------------------------------------------
 
 

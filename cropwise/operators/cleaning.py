@@ -44,6 +44,11 @@ def fill_defaults(records: DataFrame) -> DataFrame:
     return records.fillna(FILL_DEFAULTS)
 
 
+def stored_in_year(records: DataFrame, year: int) -> DataFrame:
+    """Rows that have ``year`` after cleaning. The stored column is compared, so the scan can skip the others."""
+    return records.where(F.col("year") == year) if year != FILL_DEFAULTS["year"] else records
+
+
 def clean_typed(records: DataFrame, labels: Labels = None) -> DataFrame:
     """The typed loader: fill nulls, trim control characters from areas, drop subtotals."""
     filled = fill_defaults(records)

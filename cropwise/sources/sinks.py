@@ -44,14 +44,20 @@ def _remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def tsv_write(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a table as tab-separated text with a header; an existing path is an error."""
-    df.write.mode(mode).option("sep", "\t").option("header", "true").csv(path)
+def tsv_write(df: DataFrame, path: str, mode: str = "errorifexists", quoting: bool = True) -> None:
+    """Write a table as tab-separated text with a header; an existing path is an error.
+
+    Without ``quoting`` fields are written as they are, and must hold no tabs or line breaks.
+    """
+    writer = df.write.mode(mode).option("sep", "\t").option("header", "true")
+    if not quoting:
+        writer = writer.options(quote="", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.csv(path)
 
 
-def tsv_append(df: DataFrame, path: str) -> None:
+def tsv_append(df: DataFrame, path: str, quoting: bool = True) -> None:
     """Add a table, possibly of another schema, to a TSV folder."""
-    tsv_write(df, path, mode="append")
+    tsv_write(df, path, "append", quoting)
 
 
 def write_table_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
