@@ -256,6 +256,12 @@ def all_elements_report(spark, tables_dir, category=DEFAULT_CATEGORY, year=str(D
 # Report requests ---------------------------------------------------------------
 
 
+def report_paths(requests, output):
+    """(request_id, report_path) with the paths that requests name moved below ``output``/reports."""
+    below = F.concat(F.lit(f"{output}/reports/"), F.regexp_replace("report_path", "^([a-z0-9]+:)?/*", ""))
+    return requests.select("request_id", below.alias("report_path")).distinct()
+
+
 def batch_reports(spark, tables_dir, output=None):
     """Answer the whole queue under ``output``, by default a scratch folder, and return the lines of all reports.
 
@@ -265,9 +271,8 @@ def batch_reports(spark, tables_dir, output=None):
 
     output = output or scratch_path(spark, "batch-reports")
     requests = read_report_requests(spark, tables_dir)
-    below = F.concat(F.lit(f"{output}/reports/"), F.regexp_replace("report_path", "^([a-z0-9]+:)?/*", ""))
-    paths = requests.select("request_id", below.alias("report_path")).distinct()
-    return batch.serve_batch_reports(requests, read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir), output, paths)
+    tables = read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir)
+    return batch.serve_batch_reports(requests, *tables, output, report_paths(requests, output))
 
 
 def report_request_rejections(spark, tables_dir):

@@ -4,7 +4,8 @@ Lines are clustered by request and sorted, and each task writes the reports
 of its partition through a pyarrow file system (local, HDFS or S3). Nothing
 passes through the driver. A report whose path already exists is skipped, so
 a rerun after a stop writes only what is missing. A new report goes to a
-temporary sibling first and is then moved into place.
+temporary sibling first and is then moved into place. Reports that are known
+to be out of date can be replaced in the same way.
 """
 
 from __future__ import annotations
@@ -33,23 +34,34 @@ def filesystem(path: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def _write_one(path: str, lines: list[str]) -> str:
+def _write_one(path: str, lines: list[str], replace: bool) -> str:
     from pyarrow import fs as pafs
 
     fs, inner = filesystem(path)
-    if fs.get_file_info(inner).type != pafs.FileType.NotFound:
+    exists = lambda: fs.get_file_info(inner).type != pafs.FileType.NotFound
+    if exists() and not replace:
         return "exists"
     parent = inner.rsplit("/", 1)[0]
     if parent:
         fs.create_dir(parent, recursive=True)
+    text = ("\n".join(lines) + "\n").encode("utf-8")
     tmp = f"{inner}.tmp-{uuid.uuid4().hex}"
     with fs.open_output_stream(tmp) as out:
-        out.write(("\n".join(lines) + "\n").encode("utf-8"))
-    if fs.get_file_info(inner).type != pafs.FileType.NotFound:
+        out.write(text)
+    there = exists()
+    if there and not replace:
         fs.delete_file(tmp)
         return "exists"
-    fs.move(tmp, inner)
-    return "written"
+    try:
+        fs.move(tmp, inner)
+    except OSError:
+        # Some stores do not move a file over another one; there the report is written in place.
+        if not there:
+            raise
+        with fs.open_output_stream(inner) as out:
+            out.write(text)
+        fs.delete_file(tmp)
+    return "replaced" if there else "written"
 
 
 def _render(pdf: pd.DataFrame) -> list[str]:
@@ -65,7 +77,7 @@ def _render(pdf: pd.DataFrame) -> list[str]:
     return out
 
 
-def _writer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _writer(batches: Iterator[pd.DataFrame], replace: bool) -> Iterator[pd.DataFrame]:
     pending: list[pd.DataFrame] = []
     current = None
     statuses = []
@@ -75,7 +87,7 @@ def _writer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             return
         report = pd.concat(pending, ignore_index=True)
         path = report["report_path"].iloc[0]
-        statuses.append((int(report["request_id"].iloc[0]), path, _write_one(path, _render(report))))
+        statuses.append((int(report["request_id"].iloc[0]), path, _write_one(path, _render(report), replace)))
 
     for pdf in batches:
         for rid, part in pdf.groupby("request_id", sort=False):
@@ -92,16 +104,17 @@ def _writer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(statuses, columns=["request_id", "report_path", "status"])
 
 
-def write_report_files(lines: DataFrame, paths: DataFrame) -> DataFrame:
+def write_report_files(lines: DataFrame, paths: DataFrame, replace: bool = False) -> DataFrame:
     """Write each request's report lines to its report_path; returns one status row per request.
 
     ``lines`` has request_id, section_no, line_no, line; ``paths`` has
-    request_id and report_path. The result is lazy: run an action on it.
+    request_id and report_path. Files that exist already stay, unless ``replace``
+    is set. The result is lazy: run an action on it.
     """
     ship_code(lines.sparkSession)
     tagged = lines.join(paths.select("request_id", "report_path"), "request_id", "inner")
     clustered = tagged.repartition("request_id").sortWithinPartitions("request_id", "section_no", "line_no")
-    return clustered.select("request_id", "report_path", "section_no", "line_no", "line").mapInPandas(_writer, STATUS_SCHEMA)
+    return clustered.select("request_id", "report_path", "section_no", "line_no", "line").mapInPandas(lambda batches: _writer(batches, replace), STATUS_SCHEMA)
 
 
 def map_paths(paths: DataFrame, source_prefix: str, target_prefix: str) -> DataFrame:
