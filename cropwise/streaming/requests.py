@@ -1,30 +1,27 @@
 """Answering report requests as they arrive on a queue.
 
-Requests stream in; crop rows are a fixed table cleaned once per profile.
-Each micro-batch appends its new request_ids to a request log. It then
-decides every logged request again with the batch rules. Rejection for a
-reused path depends on requested_at, so a late request can take a path
-from a request already answered. The batch serves requests newly accepted
-and records as retracted those that are no longer accepted. The answer is
-every served line whose request was never retracted, which equals the batch
-job on the same requests.
-
-A report file is written once to its path, and a path is never overwritten.
-When a late, earlier request takes over a path whose file already exists,
-the lines table holds the right report and the file status says ``exists``.
+Requests stream in; crop rows are a fixed table cleaned once per profile. Each
+micro-batch appends its new requests to a log. Of the requests that name the
+same report path only the earliest by requested_at is served, so a late one can
+take the path of a request that is answered already. A batch therefore decides
+its own requests and the logged ones with the same paths, before and after its
+arrival. It answers those newly accepted, and retracts those no longer so. All
+other requests stay as they were decided.
+
+The answer is every served line whose request was not retracted, which equals
+the batch job on the same requests. The report of a request that takes over a
+path replaces the file there. No other existing file is overwritten.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cropwise.operators.cleaning import clean_typed, clean_untyped
-from cropwise.plans.batch import all_elements_batch_lines, decide_requests, typed_batch_lines
+from cropwise.plans.batch import accepted_requests, lines_of_accepted, report_request_rejections
 from cropwise.sources.report_files import write_report_files
 from cropwise.sources.sinks import path_exists
-from cropwise.streaming.epochs import completed_epochs, epoch_path, limited_stream, write_epoch
+from cropwise.streaming.epochs import completed_epochs, epoch_path, limited_stream, read_epoch, write_epoch
 
 REQUEST_SCHEMA = (
     "request_id bigint, requested_at timestamp, received_at timestamp, profile string, category string, "
@@ -54,8 +51,6 @@ def start_report_requests(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the request server. ``output`` gets log/, lines/, retracted/, rejections/ and files/ epochs."""
-    typed = clean_typed(records, labels)
-    untyped = clean_untyped(records, labels)
     log_dir, lines_dir, retracted_dir = f"{output}/log", f"{output}/lines", f"{output}/retracted"
     rejections_dir, files_dir = f"{output}/rejections", f"{output}/files"
 
@@ -66,27 +61,27 @@ def start_report_requests(
         seen = _union_epochs(spark, log_dir, batch_id, REQUEST_SCHEMA)
         fresh = batch.dropDuplicates(["request_id"]).join(seen.select("request_id"), "request_id", "left_anti")
         write_epoch(fresh, log_dir, batch_id)
-        log = _union_epochs(spark, log_dir, batch_id + 1, REQUEST_SCHEMA)
-        decided = decide_requests(log)
-        accepted = decided.where(F.col("reason").isNull()).select(
-            "request_id", "profile", "category", F.col("year_text").try_cast("int").alias("year"), "country", "report_path"
-        )
-        served = _union_epochs(spark, lines_dir, batch_id, "request_id bigint").distinct()
-        retracted = _union_epochs(spark, retracted_dir, batch_id, "request_id bigint")
-        live = served.join(retracted, "request_id", "left_anti")
-        new = accepted.join(served, "request_id", "left_anti")
-        write_epoch(live.join(accepted.select("request_id"), "request_id", "left_anti"), retracted_dir, batch_id)
-        lines = typed_batch_lines(new.where(F.col("profile") == "typed"), typed).unionByName(
-            all_elements_batch_lines(new.where(F.col("profile") == "all_elements"), untyped)
-        )
-        write_epoch(lines, lines_dir, batch_id)
-        write_epoch(decided.where(F.col("reason").isNotNull()).select("request_id", "reason"), rejections_dir, batch_id)
+        fresh = read_epoch(spark, log_dir, batch_id)
+        rivals = seen.join(fresh.select("report_path").distinct(), "report_path", "left_semi")
+        together = rivals.unionByName(fresh)
+        before, after = accepted_requests(rivals), accepted_requests(together)
+        write_epoch(before.join(after, "request_id", "left_anti").select("request_id", "report_path"), retracted_dir, batch_id)
+        displaced = read_epoch(spark, retracted_dir, batch_id)
+        new = after.join(before, "request_id", "left_anti")
+        write_epoch(lines_of_accepted(new, records, labels), lines_dir, batch_id)
+        decided = fresh.select("request_id").union(displaced.select("request_id"))
+        write_epoch(report_request_rejections(together).join(decided, "request_id", "left_semi"), rejections_dir, batch_id)
         if write_files:
-            paths = new.select("request_id", "report_path")
-            if path_map is not None:
-                paths = path_map(paths)
-            written = spark.read.parquet(epoch_path(lines_dir, batch_id))
-            write_epoch(write_report_files(written, paths), files_dir, batch_id)
+            lines = read_epoch(spark, lines_dir, batch_id)
+            taken = displaced.select("report_path")
+            files = [
+                write_report_files(lines, path_map(paths) if path_map else paths, replace)
+                for paths, replace in (
+                    (new.join(taken, "report_path", "left_anti").select("request_id", "report_path"), False),
+                    (new.join(taken, "report_path", "left_semi").select("request_id", "report_path"), True),
+                )
+            ]
+            write_epoch(files[0].unionByName(files[1]), files_dir, batch_id)
 
     writer = requests.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -101,7 +96,5 @@ def read_answers(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_rejections(spark: SparkSession, output: str) -> DataFrame:
-    done = completed_epochs(spark, f"{output}/rejections")
-    if not done:
-        return spark.createDataFrame([], "request_id bigint, reason string")
-    return spark.read.parquet(epoch_path(f"{output}/rejections", done[-1]))
+    """(request_id, reason) of all refused requests. Once refused, a request stays so."""
+    return _union_epochs(spark, f"{output}/rejections", 1 << 62, "request_id bigint, reason string")
