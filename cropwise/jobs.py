@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropwise.operators import cleaning, estimates, figures, grouped, profiling, statistics
+from cropwise.operators import cleaning, estimates, figures, grouped, misspellings, profiling, statistics
 from cropwise.schema import DEFAULT_CATEGORY, DEFAULT_COUNTRY, DEFAULT_YEAR
 from cropwise.session import scratch_path
+from cropwise.sources.crop_table import read_by_crop, store_by_crop
 from cropwise.sources.sinks import write_table_once
 from cropwise.sources.tables import read_crop_records, read_exclusion_labels, read_report_requests, read_table
 
@@ -49,6 +50,13 @@ def crop_clean_untyped(spark: SparkSession, tables_dir: str, path: str | None =
     return _stored(_untyped(spark, tables_dir), path or scratch_path(spark, "cleaned-untyped"))
 
 
+def crop_table_by_crop(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Store the typed cleaned rows divided by crop at ``path``, by default in the session's scratch folder, and return that table."""
+    path = path or scratch_path(spark, "by-crop")
+    store_by_crop(_typed(spark, tables_dir), path)
+    return read_by_crop(spark, path)
+
+
 def exclude_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.exclude_regions(read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir))
 
@@ -213,6 +221,12 @@ def area_spelling_variants(spark, tables_dir):
     return profiling.area_spelling_variants(_typed(spark, tables_dir))
 
 
+def misspelt_area_names(spark, tables_dir, max_distance=misspellings.MAX_DISTANCE):
+    """Unknown area names with the known names that were probably meant."""
+    regions, labels = read_table(spark, tables_dir, "area_regions"), read_exclusion_labels(spark, tables_dir)
+    return misspellings.misspelt_area_names(read_crop_records(spark, tables_dir), regions, labels, max_distance)
+
+
 def yield_consistency_check(spark, tables_dir):
     known = read_crop_records(spark, tables_dir).where("year IS NOT NULL AND value IS NOT NULL")
     return profiling.yield_consistency_check(cleaning.clean_typed(known, read_exclusion_labels(spark, tables_dir)))

@@ -60,7 +60,7 @@ def tsv_append(df: DataFrame, path: str, quoting: bool = True) -> None:
     tsv_write(df, path, "append", quoting)
 
 
-def write_table_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
+def write_table_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> bool:
     """Write ``df`` to ``path`` unless a complete result is already there.
 
     Returns True when this call wrote the table. The data goes to a staging
@@ -74,7 +74,7 @@ def write_table_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     if path_exists(spark, path):
         raise ReportExistsError(f"{path} exists but is not a complete table")
     staging = _staging(path)
-    df.write.format(fmt).mode("errorifexists").save(staging)
+    df.write.format(fmt).mode("errorifexists").partitionBy(partition_by or []).save(staging)
     fs, dst = hadoop_fs(spark, path)
     _, src = hadoop_fs(spark, staging)
     parent = dst.getParent()
