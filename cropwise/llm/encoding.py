@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,7 +17,7 @@ from pyspark.sql import SparkSession
 from cropwise.llm.words import text_bytes
 
 #: Memory for distinct pieces and their ids, per task.
-REMEMBERED_BYTES = 80_000_000
+REMEMBERED_BYTES = 40_000_000
 #: What a remembered piece takes besides its characters.
 PIECE_BYTES = 200
 #: Pieces that go to the tokenizer as one text.
@@ -81,6 +82,8 @@ class ByteLevel:
     """A byte-level BPE file of the ``tokenizers`` library. Strings of special tokens count as text."""
 
     def __init__(self, path: str) -> None:
+        # A Spark task has one core; threads of its own would only take more memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -176,3 +179,7 @@ def release(pieces: Pieces) -> None:
     """Forget all pieces, and return free memory, since idle Python workers live on beside later stages."""
     pieces.clear()
     pa.default_memory_pool().release_unused()
+    # The C library keeps freed memory unless told otherwise; not every platform has this call.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
