@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropwise.operators import cleaning, estimates, figures, grouped, misspellings, profiling, statistics
+from cropwise.operators import cleaning, estimates, figures, grouped, misspellings, periods, profiling, span_summaries, statistics
 from cropwise.schema import DEFAULT_CATEGORY, DEFAULT_COUNTRY, DEFAULT_YEAR
 from cropwise.session import scratch_path
 from cropwise.sources.crop_table import read_by_crop, store_by_crop
@@ -240,6 +240,10 @@ def crop_figures_side_by_side(spark, tables_dir):
     return figures.crop_figures_side_by_side(read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir))
 
 
+def production_periods(spark, tables_dir):
+    return periods.production_periods(read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir))
+
+
 def implausible_production(spark, tables_dir, factor=figures.IMPLAUSIBLE_FACTOR):
     return figures.implausible_production(read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir), factor)
 
@@ -306,5 +310,11 @@ def approx_median_production(spark, tables_dir):
     return estimates.approx_median_production(_typed(spark, tables_dir))
 
 
+def production_estimates_by_span(spark, tables_dir, spans=span_summaries.SPANS, path=None):
+    """Store one summary per crop and year at ``path``, by default in the session's scratch folder, and answer all spans from that table."""
+    summaries = _stored(span_summaries.summarise_years(_typed(spark, tables_dir)), path or scratch_path(spark, "year-summaries"))
+    return span_summaries.estimates_by_span(summaries, spans)
+
+
 def production_trend_fit(spark, tables_dir):
     return estimates.production_trend_fit(_typed(spark, tables_dir))
