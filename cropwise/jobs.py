@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropwise.operators import cleaning, estimates, figures, grouped, misspellings, periods, profiling, span_summaries, statistics
+from cropwise.operators import cleaning, estimates, figures, forecasts, grouped, misspellings, periods, profiling, span_summaries, statistics
 from cropwise.schema import DEFAULT_CATEGORY, DEFAULT_COUNTRY, DEFAULT_YEAR
 from cropwise.session import scratch_path
 from cropwise.sources.crop_table import read_by_crop, store_by_crop
@@ -316,5 +316,9 @@ def production_estimates_by_span(spark, tables_dir, spans=span_summaries.SPANS,
     return span_summaries.estimates_by_span(summaries, spans)
 
 
+def production_forecast(spark, tables_dir, last_year=forecasts.LAST_YEAR):
+    return forecasts.production_forecast(read_crop_records(spark, tables_dir), read_exclusion_labels(spark, tables_dir), last_year)
+
+
 def production_trend_fit(spark, tables_dir):
     return estimates.production_trend_fit(_typed(spark, tables_dir))
