@@ -224,11 +224,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
     """Confirmed links between classes, enough to connect all that are similar."""
-    step = SIGNATURE // TREES
-    first = classes.select("node_id", F.posexplode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> signature[t * {step}])")).alias("tree", "value"))
-    members = _shared(first.select("node_id", F.xxhash64("tree", "value").alias("path")))
-    members = members.join(classes.select("node_id", "signature"), "node_id").select(*MEMBER)
-    members = scratch.save(members, "depth1")
+    members = scratch.save(_roots(classes), "depth1")
     small, stars = [], []
     for depth in range(2, MAX_DEPTH + 2):
         small.append(members.where(F.col("size") <= SMALL_NODE))
@@ -255,6 +251,14 @@ def _links(docs: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
     return links if apart.isEmpty() else links.union(scratch.save(_compared_in_blocks(docs, apart, scratch), "rest"))
 
 
+def _roots(classes: DataFrame) -> DataFrame:
+    """Members of the first nodes of all trees."""
+    step = SIGNATURE // TREES
+    first = classes.select("node_id", F.posexplode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> signature[t * {step}])")).alias("tree", "value"))
+    members = _shared(first.select("node_id", F.xxhash64("tree", "value").alias("path")))
+    return members.join(classes.select("node_id", "signature"), "node_id").select(*MEMBER)
+
+
 def _shared(rows: DataFrame) -> DataFrame:
     """Rows of nodes with two members or more, with the node's size."""
     sizes = rows.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
@@ -262,9 +266,13 @@ def _shared(rows: DataFrame) -> DataFrame:
 
 
 def _branch(rows: DataFrame) -> DataFrame:
-    """Members of each node, dealt out by the values that its path selects: 4/3 of them on average."""
+    """Members of each node, dealt out by the values that its path selects.
+
+    Half of the nodes select two values. A pair at the threshold then meets in
+    1.5 * 0.75 nodes for each one it shares, so its chance to meet does not fade with depth.
+    """
     chosen = F.expr(
-        f"if(pmod(xxhash64(path, 1), 3) = 0, array(pmod(xxhash64(path, 2), {SIGNATURE}), pmod(xxhash64(path, 3), {SIGNATURE})),"
+        f"if(pmod(xxhash64(path, 1), 2) = 0, array(pmod(xxhash64(path, 2), {SIGNATURE}), pmod(xxhash64(path, 3), {SIGNATURE})),"
         f" array(pmod(xxhash64(path, 2), {SIGNATURE})))"
     )
     dealt = rows.select("node_id", "signature", "path", F.explode(F.array_distinct(chosen)).alias("at"))
