@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropwise.session import scratch_path
 
+#: Rows of several megabytes that are written, and read, at once. Parquet by itself looks at their size only after 100 of them.
+LARGE_ROWS_AT_ONCE = 4
+
 
 class Scratch:
     """Tables of one run. ``drop`` removes a table that nothing reads any more."""
@@ -18,9 +21,11 @@ class Scratch:
         self.spark = spark
         self.root = scratch_path(spark, purpose)
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
+    def save(self, df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
+        """Write ``df`` and read it from there. With ``large_rows``, a task holds only a few of its rows in memory."""
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        options = {"parquet.block.row.count.limit": LARGE_ROWS_AT_ONCE} if large_rows else {}
+        df.write.options(**options).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:

@@ -251,7 +251,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> tuple[DataFra
 
     text = F.col("text").cast("string")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.when(text != "", F.concat(F.lit(" "), text)).alias("text"))
-    blocks = scratch.save(texts.mapInArrow(measure, BLOCK_SCHEMA), "blocks")
+    blocks = scratch.save(texts.mapInArrow(measure, BLOCK_SCHEMA), "blocks", large_rows=True)
     asked = blocks.select("block", F.inline("pairs"))
     totals = asked.groupBy("a_id", "b_id").agg(F.sum("links").alias("total"))
     highest = totals.groupBy("b_id").agg(F.max("total").alias("highest"))
