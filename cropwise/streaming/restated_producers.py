@@ -25,7 +25,7 @@ from cropwise.operators.cleaning import clean_typed, production_rows
 from cropwise.operators.grouped import top_producers_by_category_year
 from cropwise.schema import FILL_DEFAULTS, RECORD_COLUMNS
 from cropwise.sources.crop_table import read_by_crop, store_by_crop
-from cropwise.sources.export_csv import clean_export_lines, parse_export_lines
+from cropwise.sources.export_csv import clean_export_records
 from cropwise.sources.sinks import write_table_once
 from cropwise.streaming.epochs import completed_epochs, epoch_path, read_epoch, write_epoch
 
@@ -35,7 +35,7 @@ FIGURE = ["area", "category", "year"]
 
 def _stated_figures(lines: DataFrame) -> DataFrame:
     """The last line for each production figure that the export lines state. Lines without area, crop or year are left out."""
-    rows = production_rows(parse_export_lines(clean_export_lines(lines))).withColumn("area", trim_control("country_or_area"))
+    rows = production_rows(clean_export_records(lines)).withColumn("area", trim_control("country_or_area"))
     return _last(rows.dropna(subset=FIGURE).select("area", "file_name", "line_no", *RECORD_COLUMNS))
 
 
