@@ -4,7 +4,9 @@ import itertools
 import random
 import statistics
 
-from cropwise.operators.periods import level_periods, production_periods
+import numpy as np
+
+from cropwise.operators.periods import _divide, level_periods, production_periods
 from tests.fixtures import records
 
 
@@ -34,6 +36,17 @@ def test_cheapest_of_all_divisions():
         assert level_periods(values, shortest) == cheapest_division(values, shortest), values
 
 
+def test_series_divided_together():
+    rng = random.Random(6)
+    series = [[rng.choice([10, 100, 1000]) for _ in range(14)] for _ in range(50)]
+    starts, ends, level = _divide(np.array(series), 3)
+    for values, own, until, middle in zip(series, starts, ends, level, strict=True):
+        found = np.flatnonzero(own).tolist()
+        assert found == cheapest_division(values, 3)
+        assert until[found].tolist() == [*found[1:], 14]
+        assert middle[found].tolist() == [statistics.median_low(values[a:b]) for a, b in zip(found, until[found], strict=True)]
+
+
 def row(area, year, value, footnote=None, element="Production Quantity"):
     return (area, 51, element, year, "tonnes", value, footnote, "figs")
 
