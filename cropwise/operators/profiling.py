@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cropwise.functions.text import trim_control, trim_spaces, trim_whitespace
 from cropwise.operators.cleaning import TYPED_CLEAN_SQL, is_production, labels_frame
+from cropwise.operators.repeats import rows_with_repeated_keys
 from cropwise.schema import PRODUCTION_ELEMENT, RECORD_COLUMNS
 
 _WHITESPACE_SQL = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
@@ -53,13 +54,8 @@ def duplicate_keys(cleaned: DataFrame) -> DataFrame:
 
 
 def repeated_rows(records: DataFrame) -> DataFrame:
-    """Raw rows that occur more than once, with the number of copies.
-
-    Only rows whose hash repeats are grouped by all their columns.
-    """
-    hashed = records.withColumn("_hash", F.xxhash64(*RECORD_COLUMNS))
-    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
-    rows = hashed.join(repeated, "_hash", "left_semi")
+    """Raw rows that occur more than once, with the number of copies."""
+    rows = rows_with_repeated_keys(records.select(*RECORD_COLUMNS), RECORD_COLUMNS)
     return rows.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
