@@ -7,9 +7,6 @@ joins or compares, so the joins see small aggregated tables.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,20 +34,15 @@ def exclusion_audit(records: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(cleaned: DataFrame) -> DataFrame:
-    """Area, crop, element and year combinations held by two or more cleaned rows.
-
-    Keys are counted first. Distinct values are counted only for the few keys
-    whose rows disagree.
-    """
+    """Area, crop, element and year combinations held by two or more cleaned rows."""
     keys = ["country_or_area", "category", "element", "year"]
-    counted = cleaned.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
-    counted = counted.where(F.col("row_count") >= 2)
-    same = lambda other: reduce(and_, (F.col(k).eqNullSafe(F.col(f"{other}{k}")) for k in keys))
-    renamed = lambda df, prefix: df.select(*(F.col(k).alias(f"{prefix}{k}") for k in keys), *(c for c in df.columns if c not in keys))
-    varied = renamed(counted.where("min_value <> max_value").select(*keys), "_v_")
-    values = cleaned.join(varied, same("_v_"), "left_semi").groupBy(*keys).agg(F.countDistinct("value").alias("_values"))
-    out = counted.join(renamed(values, "_n_"), same("_n_"), "left")
-    return out.select(*keys, "row_count", F.coalesce("_values", F.lit(1)).cast("bigint").alias("value_count"), "min_value", "max_value")
+    counted = rows_with_repeated_keys(cleaned.select(*keys, "value"), keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.countDistinct("value").alias("value_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    return counted.where(F.col("row_count") >= 2)
 
 
 def repeated_rows(records: DataFrame) -> DataFrame:
