@@ -16,6 +16,7 @@ path replaces the file there. No other existing file is overwritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cropwise.plans.batch import accepted_requests, lines_of_accepted, report_request_rejections
@@ -50,8 +51,8 @@ def start_report_requests(
     path_map=None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the request server. ``output`` gets log/, lines/, retracted/, rejections/ and files/ epochs."""
-    log_dir, lines_dir, retracted_dir = f"{output}/log", f"{output}/lines", f"{output}/retracted"
+    """Start the request server. ``output`` gets log/, accepted/, lines/, retracted/, rejections/ and files/ epochs."""
+    log_dir, accepted_dir, lines_dir, retracted_dir = f"{output}/log", f"{output}/accepted", f"{output}/lines", f"{output}/retracted"
     rejections_dir, files_dir = f"{output}/rejections", f"{output}/files"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -67,21 +68,16 @@ def start_report_requests(
         before, after = accepted_requests(rivals), accepted_requests(together)
         write_epoch(before.join(after, "request_id", "left_anti").select("request_id", "report_path"), retracted_dir, batch_id)
         displaced = read_epoch(spark, retracted_dir, batch_id)
-        new = after.join(before, "request_id", "left_anti")
+        write_epoch(after.join(before, "request_id", "left_anti"), accepted_dir, batch_id)
+        new = read_epoch(spark, accepted_dir, batch_id)
         write_epoch(lines_of_accepted(new, records, labels), lines_dir, batch_id)
         decided = fresh.select("request_id").union(displaced.select("request_id"))
         write_epoch(report_request_rejections(together).join(decided, "request_id", "left_semi"), rejections_dir, batch_id)
         if write_files:
             lines = read_epoch(spark, lines_dir, batch_id)
-            taken = displaced.select("report_path")
-            files = [
-                write_report_files(lines, path_map(paths) if path_map else paths, replace)
-                for paths, replace in (
-                    (new.join(taken, "report_path", "left_anti").select("request_id", "report_path"), False),
-                    (new.join(taken, "report_path", "left_semi").select("request_id", "report_path"), True),
-                )
-            ]
-            write_epoch(files[0].unionByName(files[1]), files_dir, batch_id)
+            taken = displaced.select("report_path", F.lit(True).alias("taken")).distinct()
+            paths = new.join(taken, "report_path", "left").select("request_id", "report_path", F.coalesce("taken", F.lit(False)).alias("taken"))
+            write_epoch(write_report_files(lines, path_map(paths) if path_map else paths, F.col("taken")), files_dir, batch_id)
 
     writer = requests.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

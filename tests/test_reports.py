@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cropwise.plans import report
 from cropwise.plans.batch import batch_report_lines, report_request_rejections
@@ -116,3 +117,15 @@ def test_report_files_written_once(spark, requests, tmp_path):
     text = open(tmp_path / "r" / "1.tsv", encoding="utf-8").read()
     assert text.startswith("Min_Production\tMax_Production\tAverage_Production\n120\t500\t310.0\n\n")
     assert sorted(os.listdir(tmp_path / "r")) == ["1.tsv", "6.tsv", "7.tsv"]
+
+
+def test_report_texts_are_not_broadcast(spark, tmp_path):
+    ids = spark.range(1, 3).withColumnRenamed("id", "request_id")
+    lines = ids.select("request_id", F.lit(1).alias("section_no"), F.lit(0).alias("line_no"), F.lit("b").alias("line"))
+    paths = ids.select("request_id", F.concat(F.lit(f"{tmp_path}/"), "request_id").alias("report_path"))
+    for path in ("1", "2"):
+        (tmp_path / path).write_text("old")
+    written = write_report_files(lines, paths, F.col("request_id") == 2)
+    assert "BroadcastHashJoin" not in written._jdf.queryExecution().executedPlan().toString()
+    assert {r["request_id"]: r["status"] for r in written.collect()} == {1: "exists", 2: "replaced"}
+    assert [(tmp_path / path).read_text() for path in ("1", "2")] == ["old", "b\n\n"]
