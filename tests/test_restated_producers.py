@@ -7,7 +7,7 @@ from cropwise.operators.figures import apply_release
 from cropwise.operators.grouped import top_producers_by_category_year
 from cropwise.sources.export_csv import load_export_csv
 from cropwise.streaming.ingest import export_lines_stream
-from cropwise.streaming.restated_producers import read_restated_producers, start_restated_producers
+from cropwise.streaming.restated_producers import _floors, _reaching, read_restated_producers, start_restated_producers
 from tests.fixtures import records
 
 HEADER = "country_or_area,element_code,element,year,unit,value,value_footnotes,category"
@@ -59,3 +59,15 @@ def test_repeated_batches_change_nothing(spark, tmp_path):
         start_restated_producers(export_lines_stream(spark, landing), records(spark, TABLE), ["World"], state, str(tmp_path / run)).awaitTermination()
         found.append(sorted(map(tuple, read_restated_producers(spark, state).collect())))
     assert found[0] == found[1]
+
+
+def test_few_rows_of_a_large_crop_are_ranked(spark):
+    """Rows that cannot be among the ten are left out before ranking; small crops and missing values keep all of theirs."""
+    large = [row(f"Area {i}", 2001, (i * 7919) % 5000) for i in range(5000)]
+    small = [row("Ava", None, None, "dates"), row("Bel", None, 3, "dates"), row("World", 2001, 9999)]
+    table = records(spark, large + small)
+    leading = _reaching(table, _floors(clean_typed(table, ["World"])))
+    assert leading.where("category = 'dates'").count() == 2
+    assert leading.count() < 100
+    found, expected = (top_producers_by_category_year(clean_typed(rows, ["World"])).collect() for rows in (leading, table))
+    assert sorted(map(tuple, found)) == sorted(map(tuple, expected))
